@@ -8,3 +8,18 @@ sinks.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_udfs() -> None:
+    """Pickle this package's functions by value inside UDFs, so executors need not
+    have it installed (the same effect as shipping it with ``--py-files``)."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_udfs()
