@@ -90,3 +90,29 @@ def interpolated_quantile(df: DataFrame, value_col: str, q: float, weight_col: s
     v0, v1 = values_at_ranks(df, value_col, [r0, r1], weight_col)
     frac = pos - r0
     return (v0 + (v1 - v0) * frac if frac else v0), n
+
+
+def kth_smallest_pair(df: DataFrame, k: int, value_col: str, tie_col: str, topk_limit: int = 100_000):
+    """The k-th smallest (value, tie) pair, 1-based; rows are distinct in ``tie_col``.
+
+    Small k uses Spark's per-task top-k; large k finds the k-th value by
+    histogram narrowing and then breaks ties among the (rare) rows sharing it.
+    """
+    if k <= 0:
+        raise ValueError("k must be positive")
+    if k <= topk_limit:
+        last = df.orderBy(value_col, tie_col).limit(k).agg(F.max(F.struct(value_col, tie_col)).alias("m")).first()["m"]
+        return last[0], last[1]
+    (kth,) = values_at_ranks(df, value_col, [k - 1])
+    below = df.where(F.col(value_col) < F.lit(kth)).count()
+    tie = (
+        df.where(F.col(value_col) == F.lit(kth)).orderBy(tie_col).limit(k - below)
+        .agg(F.max(tie_col).alias("t")).first()["t"]
+    )
+    return kth, tie
+
+
+def smallest_k_mask(k: int, value_col: str, tie_col: str, pair) -> "F.Column":
+    """Predicate selecting exactly the k rows up to and including ``pair``."""
+    value, tie = pair
+    return (F.col(value_col) < F.lit(value)) | ((F.col(value_col) == F.lit(value)) & (F.col(tie_col) <= F.lit(tie)))
