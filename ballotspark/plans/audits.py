@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ballotspark.functions import truncate_to_millisecond
 from ballotspark.operators import ballots, changes, integrity, monitoring
 from ballotspark.sources import schemas
-from ballotspark.sources.tables import conform, read_source, scratch_path, write_table
+from ballotspark.sources.tables import conform, read_source, scratch_path, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -137,9 +137,10 @@ def run_quarantine_bad_votes(spark: SparkSession, source_dir: str, clean_path: s
 
 def run_ingest(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Read each source with its declared schema, enforce keys and limits, and write
-    ``<target>/<table>`` (kept rows, timestamps at millisecond precision) and
-    ``<target>/<table>_quarantine`` (broken rows with their rule).  A rerun
-    replaces both.  Returns the per-table counts.
+    ``<target>/<table>.parquet`` (kept rows, timestamps at millisecond
+    precision), so the target is itself a source folder, and
+    ``<target>/quarantine/<table>.parquet`` (broken rows with their rule).  A
+    rerun replaces both.  Returns the per-table counts.
     """
     from ballotspark.sources.tables import cut_lineage
 
@@ -153,10 +154,10 @@ def run_ingest(spark: SparkSession, source_dir: str, target_dir: str) -> DataFra
             else F.col(f.name)
             for f in schemas.SOURCES[table].fields
         ]
-        write_table(classified.where(F.col("rule").isNull()).select(*typed), f"{target_dir}/{table}",
+        write_table(classified.where(F.col("rule").isNull()).select(*typed), table_path(target_dir, table),
                     mode="overwrite")
         write_table(classified.where(F.col("rule").isNotNull()).select(*cols, "rule"),
-                    f"{target_dir}/{table}_quarantine", mode="overwrite")
+                    table_path(f"{target_dir}/quarantine", table), mode="overwrite")
         stats.append(integrity.ingest_counts(classified, table))
     out = stats[0]
     for s in stats[1:]:
