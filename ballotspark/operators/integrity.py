@@ -311,3 +311,61 @@ def ingest_counts(classified: DataFrame, table: str) -> DataFrame:
         F.count(F.when(F.col("rule").isNull(), 1)).cast("long").alias("rows_written"),
         F.count(F.when(F.col("rule").isNotNull(), 1)).cast("long").alias("rows_quarantined"),
     ).select(F.lit(table).alias("table_name"), "rows_read", "rows_collapsed", "rows_written", "rows_quarantined")
+
+
+DUPLICATE_ACCOUNTS_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT lower(regexp_replace(email, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS email_key, user_id
+  FROM users WHERE email IS NOT NULL AND user_id IS NOT NULL
+)
+SELECT email_key, count(*) AS accounts, list_sort(list(user_id)) AS user_ids
+FROM p WHERE email_key <> '' GROUP BY email_key HAVING count(*) > 1
+"""
+
+_UUID_RE = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+
+CONFORM_SCHEMA_SQL = f"""
+SELECT 'areas' AS table_name, 'name' AS column_name, name AS value, 'too_long' AS rule, count(*) AS occurrences
+FROM areas WHERE length(name) > 100 GROUP BY name
+UNION ALL SELECT 'candidates', 'name', name, 'too_long', count(*) FROM candidates WHERE length(name) > 100 GROUP BY name
+UNION ALL SELECT 'users', 'first_name', first_name, 'too_long', count(*) FROM users WHERE length(first_name) > 100
+  GROUP BY first_name
+UNION ALL SELECT 'users', 'last_name', last_name, 'too_long', count(*) FROM users WHERE length(last_name) > 100
+  GROUP BY last_name
+UNION ALL SELECT 'users', 'email', email, 'too_long', count(*) FROM users WHERE length(email) > 255 GROUP BY email
+UNION ALL SELECT 'users', 'user_id', user_id, 'not_uuid', count(*) FROM users
+  WHERE user_id IS NOT NULL AND NOT regexp_matches(user_id, '{_UUID_RE}') GROUP BY user_id
+UNION ALL SELECT 'votes', 'vote_id', vote_id, 'not_uuid', count(*) FROM votes
+  WHERE vote_id IS NOT NULL AND NOT regexp_matches(vote_id, '{_UUID_RE}') GROUP BY vote_id
+UNION ALL SELECT 'votes', 'user_id', user_id, 'not_uuid', count(*) FROM votes
+  WHERE user_id IS NOT NULL AND NOT regexp_matches(user_id, '{_UUID_RE}') GROUP BY user_id
+UNION ALL SELECT 'vote_changes', 'vote_id', vote_id, 'not_uuid', count(*) FROM vote_changes
+  WHERE vote_id IS NOT NULL AND NOT regexp_matches(vote_id, '{_UUID_RE}') GROUP BY vote_id
+UNION ALL SELECT 'areas', 'latitude', CAST(latitude AS VARCHAR), 'decimal_overflow', count(*) FROM areas
+  WHERE latitude IS NOT NULL AND TRY_CAST(CAST(latitude AS VARCHAR) AS DECIMAL(9,6)) IS NULL GROUP BY latitude
+UNION ALL SELECT 'areas', 'longitude', CAST(longitude AS VARCHAR), 'decimal_overflow', count(*) FROM areas
+  WHERE longitude IS NOT NULL AND TRY_CAST(CAST(longitude AS VARCHAR) AS DECIMAL(9,6)) IS NULL GROUP BY longitude
+"""
+
+
+def _ingest_sql(table: str, key: str, too_long: str, not_uuid: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_read,
+       (SELECT count(*) FROM {table}) - count(*) AS rows_collapsed,
+       count(*) FILTER (WHERE NOT bad) AS rows_written, count(*) FILTER (WHERE bad) AS rows_quarantined
+FROM (
+  SELECT d.*, (d.{key} IS NULL OR d.{key} IN (SELECT {key} FROM (SELECT DISTINCT * FROM {table})
+                                             WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)
+               OR coalesce({too_long}, false) OR coalesce({not_uuid}, false)) AS bad
+  FROM (SELECT DISTINCT * FROM {table}) d
+)"""
+
+
+INGEST_COUNTS_SQL = "\nUNION ALL\n".join([
+    _ingest_sql("areas", "area_id", "length(name) > 100", "false"),
+    _ingest_sql("candidates", "candidate_id", "length(name) > 100", "false"),
+    _ingest_sql("users", "user_id", "length(first_name) > 100 OR length(last_name) > 100 OR length(email) > 255",
+                f"NOT regexp_matches(user_id, '{_UUID_RE}')"),
+    _ingest_sql("votes", "vote_id", "false",
+                f"NOT regexp_matches(vote_id, '{_UUID_RE}') OR NOT regexp_matches(user_id, '{_UUID_RE}')"),
+])

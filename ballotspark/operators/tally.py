@@ -317,3 +317,21 @@ FROM votes v JOIN candidates c ON v.candidate_id = c.candidate_id
 WHERE v.is_valid AND v.vote_id IS NOT NULL AND v.vote_time IS NOT NULL
 GROUP BY c.candidate_id, c.name, c.area_id
 """
+
+
+RESULTS_AFTER_CHANGES_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM vote_changes WHERE vote_id IS NOT NULL),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vote_id ORDER BY lsn DESC) AS rn FROM ch) WHERE rn = 1
+),
+cur AS (
+  SELECT DISTINCT vote_id, user_id, candidate_id, area_id, vote_time, is_valid FROM votes
+  WHERE vote_id IS NOT NULL AND vote_id NOT IN (SELECT vote_id FROM latest)
+  UNION ALL
+  SELECT vote_id, user_id, candidate_id, area_id, vote_time, is_valid FROM latest WHERE op IN ('c', 'u')
+),
+totals AS (SELECT candidate_id, count(*) AS total_votes FROM cur WHERE is_valid GROUP BY candidate_id)
+SELECT c.candidate_id, c.name, t.total_votes, c.area_id,
+       rank() OVER (ORDER BY t.total_votes DESC) AS candidate_rank
+FROM totals t JOIN candidates c ON t.candidate_id = c.candidate_id
+"""
