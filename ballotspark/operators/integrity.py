@@ -277,26 +277,40 @@ def classify_source(df: DataFrame, table: str) -> DataFrame:
     Output: the table's columns, ``_copies`` (rows collapsed into this one) and
     ``rule`` (NULL when the row is kept).  Rules in order: null_key,
     duplicate_key, too_long, not_uuid.
+
+    One aggregate keyed by the primary key keeps the smallest and largest
+    whole row and the row count: equal rows mean the key holds one distinct
+    row (returned directly), unequal rows mean the key is shared, and only
+    those keys are joined back to list their distinct rows.
     """
     cols = [f.name for f in schemas.SOURCES[table].fields]
     key = schemas.PRIMARY_KEYS[table]
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    row = F.struct(*[F.col(c) for c in cols if c != key])
+    by_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("_copies")
+    )
+    single = by_key.where(F.col("lo") == F.col("hi")).select(key, "lo.*", "_copies", F.lit(False).alias("_shared"))
+    shared_keys = by_key.where(F.col("lo") != F.col("hi")).select(key)
     shared = (
-        distinct.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1).select(key, F.lit(True).alias("_shared"))
+        df.join(shared_keys, key, "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_shared", F.lit(True))
     )
-    tagged = distinct.join(shared, key, "left")
+    null_keys = (
+        df.where(F.col(key).isNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_shared", F.lit(False))
+    )
+    tagged = single.unionByName(shared).unionByName(null_keys)
     too_long = F.lit(False)
     for (t, column), limit in schemas.LENGTH_LIMITS.items():
         if t == table:
             too_long = too_long | F.coalesce(code_points(column) > limit, F.lit(False))
     not_uuid = F.lit(False)
-    for t, column in schemas.UUID_COLUMNS:
-        if t == table and t in ("users", "votes"):
+    for t, column in sorted(schemas.UUID_COLUMNS):
+        if t == table:
             not_uuid = not_uuid | (F.col(column).isNotNull() & ~is_uuid(column))
     rule = (
         F.when(F.col(key).isNull(), "null_key")
-        .when(F.col("_shared").isNotNull(), "duplicate_key")
+        .when(F.col("_shared"), "duplicate_key")
         .when(too_long, "too_long")
         .when(not_uuid, "not_uuid")
     )

@@ -24,20 +24,25 @@ def _is(flag: bool) -> F.Column:
 
 
 def area_counts(votes: DataFrame) -> DataFrame:
-    """Ballot counts by flag and distinct voters per non-NULL area_id."""
-    flagged = votes.where(F.col("area_id").isNotNull())
-    counts = flagged.groupBy("area_id").agg(
-        F.count(F.lit(1)).alias("votes"),
-        F.count(F.when(_is(True), 1)).alias("valid_votes"),
-        F.count(F.when(_is(False), 1)).alias("invalid_votes"),
-        F.count(F.when(F.col("is_valid").isNull(), 1)).alias("unflagged_votes"),
+    """Ballot counts by flag and distinct voters per non-NULL area_id.
+
+    Ballots are read once: a first aggregate per (area, voter) carries the
+    flag counts, a second per area adds them up and counts the voters.
+    """
+    per_voter = (
+        votes.where(F.col("area_id").isNotNull())
+        .groupBy("area_id", "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("votes"),
+            F.count(F.when(_is(True), 1)).alias("valid_votes"),
+            F.count(F.when(_is(False), 1)).alias("invalid_votes"),
+            F.count(F.when(F.col("is_valid").isNull(), 1)).alias("unflagged_votes"),
+        )
     )
-    # Distinct voters: reduce to (area, user) pairs first, then count per area.
-    distinct_voters = (
-        flagged.where(F.col("user_id").isNotNull()).select("area_id", "user_id").dropDuplicates()
-        .groupBy("area_id").agg(F.count(F.lit(1)).alias("voters"))
+    return per_voter.groupBy("area_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("votes", "valid_votes", "invalid_votes", "unflagged_votes")],
+        F.count("user_id").alias("voters"),
     )
-    return counts.join(distinct_voters, "area_id", "left").fillna(0, subset=["voters"])
 
 
 def summarize_areas(counts: DataFrame, areas: DataFrame) -> DataFrame:

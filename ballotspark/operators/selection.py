@@ -20,7 +20,7 @@ def values_at_ranks(
     ranks: list[int],
     weight_col: str | None = None,
     buckets: int = 4096,
-    collect_limit: int = 20_000,
+    collect_limit: int = 200_000,
 ) -> list[float]:
     """Values at the given 0-based ascending ranks (each row counts ``weight_col`` times)."""
     weight = F.col(weight_col) if weight_col else F.lit(1)
