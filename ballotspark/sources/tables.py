@@ -67,3 +67,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def register_sources(spark: SparkSession, folder: str, names=tuple(schemas.SOURCES)) -> None:
+    """Register each source table of ``folder`` as a temporary view of the same name,
+    typed by its declared schema, so jobs can be written in Spark SQL."""
+    for name in names:
+        read_source(spark, folder, name).createOrReplaceTempView(name)

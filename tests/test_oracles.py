@@ -16,6 +16,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (results.election_results, tally.ELECTION_RESULTS_SQL),
+    (results.election_results_sql, tally.ELECTION_RESULTS_SQL),
     (results.candidate_totals, tally.CANDIDATE_TOTALS_SQL),
     (results.top_candidates, tally.TOP_CANDIDATES_SQL),
     (results.certified_results, tally.CERTIFIED_RESULTS_SQL),
