@@ -171,34 +171,50 @@ FROM ch GROUP BY 1
 
 
 def validity_flips(votes: DataFrame, changes: DataFrame) -> DataFrame:
-    """Ballots whose validity flag was changed by a recorded update.
-
-    For every update (op 'u') the flag before it is the one set by the
-    previous change of the same vote_id, or, for the first change, the flag of
-    the ballot in the snapshot (when the snapshot holds exactly one distinct
-    flag for that id).  One row per update that changes the flag:
-    vote_id, lsn, changed_at, was_valid, now_valid.
+    """Ballots whose validity flag now differs from the snapshot because of recorded updates.
+
+    A ballot qualifies when the snapshot holds one distinct row for its
+    vote_id with a non-NULL flag, its highest-lsn change is an update with a
+    non-NULL flag, and the two flags differ.  Output: vote_id, was_valid
+    (snapshot), now_valid (after the changes), lsn and changed_at of the
+    deciding update, and updates (distinct update records of the ballot).
+    Both sides are per-key aggregates, so no ballot's history is ever
+    gathered in one place.
     """
-    from pyspark.sql import Window
-
-    ch = distinct_changes(changes).where(F.col("vote_id").isNotNull())
-    snap = (
+    snap_row = F.struct(*[F.col(c) for c in VOTE_COLUMNS if c != "vote_id"])
+    snapshot = (
         votes.where(F.col("vote_id").isNotNull())
         .groupBy("vote_id")
-        .agg(F.min("is_valid").alias("_lo"), F.max("is_valid").alias("_hi"), F.count("is_valid").alias("_nn"),
-             F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_lo").eqNullSafe(F.col("_hi")) & ((F.col("_nn") == 0) | (F.col("_nn") == F.col("_n"))))
-        .select("vote_id", F.col("_lo").alias("snapshot_valid"))
+        .agg(F.min(snap_row).alias("lo"), F.max(snap_row).alias("hi"))
+        .where(F.col("lo") == F.col("hi"))
+        .select("vote_id", F.col("lo.is_valid").alias("was_valid"))
     )
-    w = Window.partitionBy("vote_id").orderBy("lsn")
-    seq = ch.select("vote_id", "lsn", "op", "changed_at", "is_valid").withColumn(
-        "prev_valid", F.lag("is_valid").over(w)
-    ).withColumn("first", F.row_number().over(w) == 1)
-    joined = seq.join(snap, "vote_id", "left")
-    before = F.when(F.col("first"), F.col("snapshot_valid")).otherwise(F.col("prev_valid"))
+    ch = changes.where(F.col("vote_id").isNotNull())
+    updates = (
+        ch.where(F.col("op") == "u").groupBy("vote_id", "lsn").agg(F.lit(1).alias("_one"))
+        .groupBy("vote_id").agg(F.count(F.lit(1)).alias("updates"))
+    )
+    latest = latest_changes(ch).where(F.col("op") == "u").select(
+        "vote_id", "lsn", "changed_at", F.col("is_valid").alias("now_valid"))
     return (
-        joined.where(F.col("op") == "u")
-        .select("vote_id", "lsn", "changed_at", before.alias("was_valid"), F.col("is_valid").alias("now_valid"))
+        snapshot.join(latest, "vote_id").join(updates, "vote_id")
         .where(F.col("was_valid").isNotNull() & F.col("now_valid").isNotNull()
                & (F.col("was_valid") != F.col("now_valid")))
+        .select("vote_id", "was_valid", "now_valid", "lsn", "changed_at", "updates")
     )
+
+
+VALIDITY_FLIPS_SQL = """
+WITH snap AS (
+  SELECT vote_id, min(is_valid) AS was_valid FROM (SELECT DISTINCT * FROM votes WHERE vote_id IS NOT NULL)
+  GROUP BY vote_id HAVING count(*) = 1
+),
+ch AS (SELECT DISTINCT * FROM vote_changes WHERE vote_id IS NOT NULL),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vote_id ORDER BY lsn DESC) AS rn FROM ch) WHERE rn = 1
+),
+upd AS (SELECT vote_id, count(DISTINCT lsn) AS updates FROM ch WHERE op = 'u' GROUP BY vote_id)
+SELECT s.vote_id, s.was_valid, l.is_valid AS now_valid, l.lsn, l.changed_at, u.updates
+FROM snap s JOIN latest l ON s.vote_id = l.vote_id JOIN upd u ON s.vote_id = u.vote_id
+WHERE l.op = 'u' AND s.was_valid <> l.is_valid
+"""

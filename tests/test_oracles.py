@@ -52,6 +52,7 @@ CASES = [
     (audits.invalid_changes, changes.INVALID_CHANGES_SQL),
     (audits.compact_changes, changes.COMPACT_CHANGES_SQL),
     (audits.orphan_change_rate, changes.ORPHAN_CHANGE_RATE_SQL),
+    (audits.validity_flips, changes.VALIDITY_FLIPS_SQL),
     (audits.area_summary, monitoring.AREA_SUMMARY_SQL),
     (audits.invalid_rate_by_area, monitoring.INVALID_RATE_BY_AREA_SQL),
     (audits.turnout_by_area, monitoring.TURNOUT_BY_AREA_SQL),
