@@ -10,6 +10,7 @@ reach the driver, however large the input is.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,14 +54,11 @@ def _resolve(base: DataFrame, rank: int, buckets: int, collect_limit: int) -> di
             return {r: stats["lo"] for r in range(below, below + stats["n"])} if stats["n"] <= collect_limit \
                 else {rank: stats["lo"]}
         if stats["d"] <= collect_limit:
-            values = scope.groupBy("v").agg(F.sum("w").alias("w")).orderBy("v").collect()
-            out, seen = {}, below
-            for row in values:
-                end = seen + row["w"]
-                for r in range(max(seen, rank - collect_limit), min(end, rank + collect_limit + 1)):
-                    out[r] = row["v"]
-                seen = end
-            return out
+            table = scope.groupBy("v").agg(F.sum("w").alias("w")).orderBy("v").toArrow()
+            v = table.column("v").to_numpy()
+            ends = below + np.cumsum(table.column("w").to_numpy())
+            wanted = range(max(below, rank - 1), min(int(ends[-1]), rank + 2))
+            return {r: float(v[np.searchsorted(ends, r, side="right")]) for r in wanted}
         lo_v, hi_v = stats["lo"], stats["hi"]
         width = (hi_v - lo_v) / buckets
         bucket = F.least(F.floor((F.col("v") - F.lit(lo_v)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
