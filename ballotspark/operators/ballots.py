@@ -59,25 +59,30 @@ FEATURE_COLUMNS = ["vote_area_id", "user_area_id", "vote_time"]
 
 
 def vote_features(votes: DataFrame, users: DataFrame) -> DataFrame:
-    """Ballot area, home area and vote time in floored epoch seconds, per joined ballot.
-
-    Rows with any NULL feature are left out: they can be neither fitted nor scored.
-    """
-    joined = votes_with_voters(votes, users)
-    return joined.select(
-        "vote_id", "user_id", "is_valid", "vote_area_id", "user_area_id",
-        epoch_seconds("vote_time").alias("vote_time"),
-    ).where(F.col("vote_area_id").isNotNull() & F.col("user_area_id").isNotNull() & F.col("vote_time").isNotNull())
+    """The outlier model's features per joined ballot: ballot area, home area and vote
+    time in floored epoch seconds.  NULL inputs give NULL features; rows are kept."""
+    return votes_with_voters(votes, users).select(
+        "vote_id", "user_id", "vote_area_id", "user_area_id", epoch_seconds("vote_time").alias("vote_time"),
+    )
 
 
 VOTE_FEATURES_SQL = """
-SELECT v.vote_id, v.user_id, v.is_valid, v.area_id AS vote_area_id, u.area_id AS user_area_id,
+SELECT v.vote_id, v.user_id, v.area_id AS vote_area_id, u.area_id AS user_area_id,
        CAST(floor(epoch_us(v.vote_time) / 1000000) AS BIGINT) AS vote_time
 FROM votes v JOIN (SELECT DISTINCT user_id, area_id FROM users) u ON v.user_id = u.user_id
-WHERE v.area_id IS NOT NULL AND u.area_id IS NOT NULL AND v.vote_time IS NOT NULL
 """
 
 
+def model_rows(votes: DataFrame, users: DataFrame) -> DataFrame:
+    """Joined ballots with all three features present, plus the flag: the rows the
+    outlier model is fitted on and scores."""
+    joined = votes_with_voters(votes, users)
+    return joined.select(
+        "vote_id", "user_id", "is_valid", "vote_area_id", "user_area_id",
+        epoch_seconds("vote_time").alias("vote_time"),
+    ).where(F.col("vote_area_id").isNotNull() & F.col("user_area_id").isNotNull() & F.col("vote_time").isNotNull())
+
+
 def first_vote_per_voter(votes: DataFrame) -> DataFrame:
     """Each voter's first ballot: earliest time, then smallest vote_id, then false < true < NULL
     flag, then smallest candidate and area (NULL last).

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotspark.sources.schemas import VOTE_COLUMNS
@@ -171,50 +171,76 @@ FROM ch GROUP BY 1
 
 
 def validity_flips(votes: DataFrame, changes: DataFrame) -> DataFrame:
-    """Ballots whose validity flag now differs from the snapshot because of recorded updates.
-
-    A ballot qualifies when the snapshot holds one distinct row for its
-    vote_id with a non-NULL flag, its highest-lsn change is an update with a
-    non-NULL flag, and the two flags differ.  Output: vote_id, was_valid
-    (snapshot), now_valid (after the changes), lsn and changed_at of the
-    deciding update, and updates (distinct update records of the ballot).
-    Both sides are per-key aggregates, so no ballot's history is ever
-    gathered in one place.
+    """Ballots whose validity flag changed through recorded changes.
+
+    A ballot's history is its snapshot flag (when all its votes rows agree),
+    then the flags of its inserts and updates in lsn order, up to its first
+    delete.  ``flips`` counts adjacent differing values once NULLs are skipped;
+    first_valid and last_valid are the first and last non-NULL values, and
+    last_lsn is the highest lsn among the ballot's changes.  One row per
+    ballot with at least one flip.
+
+    The ordered pass is a window over one ballot's history, which holds the
+    snapshot row and that ballot's change records only.
     """
-    snap_row = F.struct(*[F.col(c) for c in VOTE_COLUMNS if c != "vote_id"])
+    ch = distinct_changes(changes).where(F.col("vote_id").isNotNull())
+    first_delete = ch.where(F.col("op") == "d").groupBy("vote_id").agg(F.min("lsn").alias("_del"))
+    from_changes = (
+        ch.where(F.col("op").isin(*UPSERT_OPS))
+        .join(first_delete, "vote_id", "left")
+        .where(F.col("_del").isNull() | (F.col("lsn") < F.col("_del")))
+        .select("vote_id", F.lit(1).alias("_kind"), "lsn", "is_valid")
+    )
     snapshot = (
         votes.where(F.col("vote_id").isNotNull())
         .groupBy("vote_id")
-        .agg(F.min(snap_row).alias("lo"), F.max(snap_row).alias("hi"))
-        .where(F.col("lo") == F.col("hi"))
-        .select("vote_id", F.col("lo.is_valid").alias("was_valid"))
+        .agg(F.min("is_valid").alias("_lo"), F.max("is_valid").alias("_hi"),
+             F.count("is_valid").alias("_nn"), F.count(F.lit(1)).alias("_n"))
+        .where((F.col("_nn") == F.col("_n")) & (F.col("_lo") == F.col("_hi")))
+        .select("vote_id", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("lsn"),
+                F.col("_lo").alias("is_valid"))
     )
-    ch = changes.where(F.col("vote_id").isNotNull())
-    updates = (
-        ch.where(F.col("op") == "u").groupBy("vote_id", "lsn").agg(F.lit(1).alias("_one"))
-        .groupBy("vote_id").agg(F.count(F.lit(1)).alias("updates"))
+    history = from_changes.unionByName(snapshot).where(F.col("is_valid").isNotNull())
+    order = Window.partitionBy("vote_id").orderBy("_kind", "lsn")
+    stepped = history.withColumn("_prev", F.lag("is_valid").over(order)).withColumn(
+        "_flip", F.col("_prev").isNotNull() & (F.col("_prev") != F.col("is_valid")))
+    per_ballot = stepped.groupBy("vote_id").agg(
+        F.count(F.when(F.col("_flip"), 1)).alias("flips"),
+        F.min(F.struct("_kind", "lsn", "is_valid")).alias("_first"),
+        F.max(F.struct("_kind", "lsn", "is_valid")).alias("_last"),
     )
-    latest = latest_changes(ch).where(F.col("op") == "u").select(
-        "vote_id", "lsn", "changed_at", F.col("is_valid").alias("now_valid"))
+    last_lsn = ch.groupBy("vote_id").agg(F.max("lsn").alias("last_lsn"))
     return (
-        snapshot.join(latest, "vote_id").join(updates, "vote_id")
-        .where(F.col("was_valid").isNotNull() & F.col("now_valid").isNotNull()
-               & (F.col("was_valid") != F.col("now_valid")))
-        .select("vote_id", "was_valid", "now_valid", "lsn", "changed_at", "updates")
+        per_ballot.where(F.col("flips") >= 1)
+        .join(last_lsn, "vote_id", "left")
+        .select("vote_id", "flips", F.col("_first.is_valid").alias("first_valid"),
+                F.col("_last.is_valid").alias("last_valid"), "last_lsn")
     )
 
 
 VALIDITY_FLIPS_SQL = """
-WITH snap AS (
-  SELECT vote_id, min(is_valid) AS was_valid FROM (SELECT DISTINCT * FROM votes WHERE vote_id IS NOT NULL)
-  GROUP BY vote_id HAVING count(*) = 1
+WITH ch AS (SELECT DISTINCT * FROM vote_changes WHERE vote_id IS NOT NULL),
+del AS (SELECT vote_id, min(lsn) AS d FROM ch WHERE op = 'd' GROUP BY vote_id),
+snap AS (
+  SELECT vote_id, min(is_valid) AS is_valid FROM votes WHERE vote_id IS NOT NULL GROUP BY vote_id
+  HAVING count(is_valid) = count(*) AND min(is_valid) = max(is_valid)
 ),
-ch AS (SELECT DISTINCT * FROM vote_changes WHERE vote_id IS NOT NULL),
-latest AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vote_id ORDER BY lsn DESC) AS rn FROM ch) WHERE rn = 1
+hist AS (
+  SELECT vote_id, 0 AS kind, CAST(NULL AS BIGINT) AS lsn, is_valid FROM snap
+  UNION ALL
+  SELECT c.vote_id, 1, c.lsn, c.is_valid FROM ch c LEFT JOIN del ON c.vote_id = del.vote_id
+  WHERE c.op IN ('c', 'u') AND (del.d IS NULL OR c.lsn < del.d)
 ),
-upd AS (SELECT vote_id, count(DISTINCT lsn) AS updates FROM ch WHERE op = 'u' GROUP BY vote_id)
-SELECT s.vote_id, s.was_valid, l.is_valid AS now_valid, l.lsn, l.changed_at, u.updates
-FROM snap s JOIN latest l ON s.vote_id = l.vote_id JOIN upd u ON s.vote_id = u.vote_id
-WHERE l.op = 'u' AND s.was_valid <> l.is_valid
+steps AS (
+  SELECT *, lag(is_valid) OVER (PARTITION BY vote_id ORDER BY kind, lsn) AS prev,
+         row_number() OVER (PARTITION BY vote_id ORDER BY kind, lsn) AS pos
+  FROM hist WHERE is_valid IS NOT NULL
+),
+agg AS (
+  SELECT vote_id, count(*) FILTER (WHERE prev IS NOT NULL AND prev <> is_valid) AS flips,
+         arg_min(is_valid, pos) AS first_valid, arg_max(is_valid, pos) AS last_valid
+  FROM steps GROUP BY vote_id
+)
+SELECT a.vote_id, a.flips, a.first_valid, a.last_valid, (SELECT max(lsn) FROM ch WHERE ch.vote_id = a.vote_id) AS last_lsn
+FROM agg a WHERE a.flips >= 1
 """

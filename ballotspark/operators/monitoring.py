@@ -145,16 +145,16 @@ def turnout_by_registration_year(users: DataFrame, votes: DataFrame) -> DataFram
     """Turnout of voters grouped by registration year (NULL year kept as its own group)."""
     reg = (
         users.where(F.col("user_id").isNotNull()).dropDuplicates(["user_id"])
-        .select("user_id", F.year("created_at").alias("registration_year"))
+        .select("user_id", F.year("created_at").alias("reg_year"))
     )
-    return _turnout(reg, votes, "registration_year").select("registration_year", "registered", "voted", "turnout")
+    return _turnout(reg, votes, "reg_year").select("reg_year", "registered", "voted", "turnout")
 
 
 TURNOUT_BY_REGISTRATION_YEAR_SQL = """
-WITH u AS (SELECT DISTINCT user_id, year(created_at) AS registration_year FROM users),
+WITH u AS (SELECT DISTINCT user_id, CAST(year(created_at) AS INTEGER) AS reg_year FROM users),
 v AS (SELECT DISTINCT user_id FROM votes WHERE user_id IS NOT NULL)
-SELECT registration_year, count(*) AS registered, count(v.user_id) AS voted, count(v.user_id) / count(*) AS turnout
-FROM u LEFT JOIN v ON u.user_id = v.user_id GROUP BY registration_year
+SELECT reg_year, count(*) AS registered, count(v.user_id) AS voted, count(v.user_id) / count(*) AS turnout
+FROM u LEFT JOIN v ON u.user_id = v.user_id GROUP BY reg_year
 """
 
 
@@ -207,7 +207,8 @@ SELECT hour_start, ballots, CAST(sum(ballots) OVER (ORDER BY hour_start) AS BIGI
 FROM h
 """
 
-EARTH_RADIUS_KM = 6371.0
+# Mean Earth radius in kilometres used for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
 
 
 def _haversine_km(lat1, lon1, lat2, lon2) -> F.Column:
@@ -221,7 +222,7 @@ def vote_distance_km(votes: DataFrame, users: DataFrame, areas: DataFrame) -> Da
     """Great-circle distance between the ballot's area and the voter's home area.
 
     One row per ballot of a known voter whose two areas both have coordinates
-    (haversine on a sphere of radius 6371 km); 0 when the areas coincide.
+    (haversine on a sphere of radius 6371.0088 km); 0 when the areas coincide.
     """
     home = voters(users).withColumnRenamed("area_id", "user_area_id")
     coords = areas.select("area_id", F.col("latitude").cast("double").alias("lat"),
@@ -234,7 +235,7 @@ def vote_distance_km(votes: DataFrame, users: DataFrame, areas: DataFrame) -> Da
         .join(home, "user_id")
         .join(cast_at, "vote_area_id")
         .join(home_at, "user_area_id")
-        .select("vote_id", "user_id", "vote_area_id", "user_area_id",
+        .select("vote_id", "vote_area_id", "user_area_id",
                 _haversine_km("vlat", "vlon", "hlat", "hlon").alias("distance_km"))
     )
 
@@ -243,8 +244,8 @@ VOTE_DISTANCE_KM_SQL = """
 WITH u AS (SELECT DISTINCT user_id, area_id FROM users),
 c AS (SELECT area_id, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon FROM areas
       WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
-SELECT v.vote_id, v.user_id, v.area_id AS vote_area_id, u.area_id AS user_area_id,
-       2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(h.lat) - radians(a.lat)) / 2), 2)
+SELECT v.vote_id, v.area_id AS vote_area_id, u.area_id AS user_area_id,
+       2 * 6371.0088 * asin(least(1.0, sqrt(pow(sin((radians(h.lat) - radians(a.lat)) / 2), 2)
          + cos(radians(a.lat)) * cos(radians(h.lat)) * pow(sin((radians(h.lon) - radians(a.lon)) / 2), 2))))
          AS distance_km
 FROM votes v JOIN u ON v.user_id = u.user_id JOIN c a ON v.area_id = a.area_id JOIN c h ON u.area_id = h.area_id
@@ -252,16 +253,14 @@ FROM votes v JOIN u ON v.user_id = u.user_id JOIN c a ON v.area_id = a.area_id J
 
 
 def rate_anomalies(hourly: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Hours whose ballot count is more than ``threshold`` standard deviations above the
-    area's mean hourly count (over the hours in which the area received ballots)."""
+    """Area-hours whose ballots exceed the area's mean hourly count plus ``threshold``
+    population standard deviations, over the hours in which the area had ballots."""
     area = Window.partitionBy("area_id")
     return (
-        hourly.withColumn("mean_rate", F.avg("ballots").over(area))
-        .withColumn("stddev_rate", F.stddev_pop("ballots").over(area))
-        .withColumn("z_score", (F.col("ballots") - F.col("mean_rate")) / F.col("stddev_rate"))
-        .where(F.col("stddev_rate") > 0)
-        .where(F.col("z_score") > F.lit(float(threshold)))
-        .select("area_id", "hour_start", "ballots", "mean_rate", "stddev_rate", "z_score")
+        hourly.withColumn("mean", F.avg("ballots").over(area))
+        .withColumn("stddev", F.stddev_pop("ballots").over(area))
+        .where(F.col("ballots") > F.col("mean") + F.lit(float(threshold)) * F.col("stddev"))
+        .select("area_id", "hour_start", "ballots", "mean", "stddev")
     )
 
 
@@ -273,10 +272,9 @@ def vote_rate_anomalies(votes: DataFrame, threshold: float = 3.0) -> DataFrame:
 VOTE_RATE_ANOMALIES_SQL = """
 WITH h AS (SELECT area_id, date_trunc('hour', vote_time) AS hour_start, count(*) AS ballots
            FROM votes WHERE area_id IS NOT NULL AND vote_time IS NOT NULL GROUP BY 1, 2),
-s AS (SELECT *, avg(ballots) OVER (PARTITION BY area_id) AS mean_rate,
-             stddev_pop(ballots) OVER (PARTITION BY area_id) AS stddev_rate FROM h)
-SELECT area_id, hour_start, ballots, mean_rate, stddev_rate, (ballots - mean_rate) / stddev_rate AS z_score
-FROM s WHERE stddev_rate > 0 AND (ballots - mean_rate) / stddev_rate > 3.0
+s AS (SELECT *, avg(ballots) OVER (PARTITION BY area_id) AS mean,
+             stddev_pop(ballots) OVER (PARTITION BY area_id) AS stddev FROM h)
+SELECT area_id, hour_start, ballots, mean, stddev FROM s WHERE ballots > mean + 3 * stddev
 """
 
 

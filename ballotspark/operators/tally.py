@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def counted_ballots(votes: DataFrame) -> DataFrame:
     """Rows with a true flag, a vote id and a candidate id (existence checked later)."""
     return votes.where(
@@ -73,19 +72,15 @@ GROUP BY c.candidate_id, c.name, c.area_id
 
 
 def top_candidates(votes: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
-    """The k candidates with the most counted votes, ties broken by smaller candidate_id.
+    """Candidates ranked k or better; ties at the boundary can give more than k rows.
 
-    ``orderBy().limit()`` plans as a per-task top-k followed by a merge of
-    k rows per task, never a full sort.
+    The rank is computed over one row per candidate, so the filter runs on a
+    table bounded by the candidate list.
     """
-    return (
-        election_results(votes, candidates)
-        .orderBy(F.col("total_votes").desc(), F.col("candidate_id"))
-        .limit(int(k))
-    )
+    return election_results(votes, candidates).where(F.col("candidate_rank") <= int(k))
 
 
-TOP_CANDIDATES_SQL = ELECTION_RESULTS_SQL.strip() + "\nORDER BY total_votes DESC, candidate_id LIMIT 10"
+TOP_CANDIDATES_SQL = "SELECT * FROM (" + ELECTION_RESULTS_SQL.strip() + ") WHERE candidate_rank <= 10"
 
 
 def certified_results(votes: DataFrame, users: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ballotspark.functions import truncate_to_millisecond
 from ballotspark.operators import ballots, changes, integrity, monitoring
 from ballotspark.sources import schemas
-from ballotspark.sources.tables import conform, read_source, scratch_path, table_path, write_table
+from ballotspark.sources.tables import conform, cut_lineage, read_source, scratch_path, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -128,8 +129,6 @@ def quarantine_bad_votes(spark, source_dir):
 def run_quarantine_bad_votes(spark: SparkSession, source_dir: str, clean_path: str, quarantine_path: str) -> None:
     """Write clean ballots to the typed votes table and quarantined ones with their reason."""
     checked = integrity.quarantine_bad_votes(*_t(spark, source_dir, "votes", "users", "candidates", "areas"))
-    from ballotspark.sources.tables import cut_lineage
-
     checked = cut_lineage(checked)
     write_table(checked.where(F.col("reason").isNull()).drop("reason"), clean_path, mode="overwrite")
     write_table(checked.where(F.col("reason").isNotNull()), quarantine_path, mode="overwrite")
@@ -142,8 +141,6 @@ def run_ingest(spark: SparkSession, source_dir: str, target_dir: str) -> DataFra
     ``<target>/quarantine/<table>.parquet`` (broken rows with their rule).  A
     rerun replaces both.  Returns the per-table counts.
     """
-    from ballotspark.sources.tables import cut_lineage
-
     stats = []
     for table in SOURCE_TABLES:
         source = read_source(spark, source_dir, table)
@@ -282,7 +279,7 @@ def run_partition_votes_by_day(spark: SparkSession, source_dir: str, table_path:
 
 
 def read_partitioned_votes(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = schemas.VOTES.add("vote_date", "date")
+    schema = T.StructType([*schemas.VOTES.fields, T.StructField("vote_date", T.DateType())])
     return spark.read.schema(schema).parquet(table_path)
 
 

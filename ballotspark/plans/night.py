@@ -12,7 +12,6 @@ from ballotspark.sources.tables import scratch_path
 
 log = logging.getLogger(__name__)
 
-STEPS = ("ingest", "results", "invalid_votes", "outliers", "area_summary")
 
 
 def run_election_night(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:

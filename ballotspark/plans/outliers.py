@@ -26,7 +26,7 @@ SEED = 42
 
 def features(spark: SparkSession, source_dir: str) -> DataFrame:
     votes, users = read_source(spark, source_dir, "votes"), read_source(spark, source_dir, "users")
-    return ballots.vote_features(votes, users)
+    return ballots.model_rows(votes, users)
 
 
 def fit_forest(feats: DataFrame, seed: int = SEED, offset_method: str = "exact") -> IsolationForestModel:

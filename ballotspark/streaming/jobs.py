@@ -78,7 +78,7 @@ STREAM_ANOMALY_COLUMNS = ["vote_id", "user_id", "vote_area_id", "user_area_id",
 
 def flag_stream(votes_stream: DataFrame, users: DataFrame, model: IsolationForestModel) -> DataFrame:
     """Ballots of known voters that are invalid or that the model scores below zero."""
-    feats = ballots.vote_features(votes_stream, users)
+    feats = ballots.model_rows(votes_stream, users)
     scored = model.transform(feats).withColumnRenamed("anomaly", "outlier")
     return scored.where((F.col("is_valid") == F.lit(False)) | F.col("outlier")).select(*STREAM_ANOMALY_COLUMNS)
 

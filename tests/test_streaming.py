@@ -85,7 +85,7 @@ def test_area_summary_stream(spark, source, tmp_path):
 
 
 def test_anomaly_stream_equals_batch_scoring(spark, source, tmp_path):
-    feats = ballots.vote_features(source["votes"], source["users"])
+    feats = ballots.model_rows(source["votes"], source["users"])
     fit_forest(feats).save(spark, str(tmp_path / "model"))
     target, paths = split(source["votes"], str(tmp_path), "votes", 3)
     publish(paths, target)
