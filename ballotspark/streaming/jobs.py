@@ -123,17 +123,18 @@ def latest_state(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def start_stream_apply_changes(changes_stream: DataFrame, root: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Fold each micro-batch of changes into the latest change per ballot.
+                               snapshot: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
+    """Fold each micro-batch of changes into the latest change per ballot and upsert the
+    result into the current votes table.
 
     The state after batch b is written to ``latest/batch=b`` from the state of
-    the last committed batch, then b is appended to ``commits``.  A replayed
-    batch recomputes the same state from the same predecessor, so nothing is
-    applied twice; a change arriving after a higher lsn of its ballot loses
-    to it because the state keeps the maximum lsn.  The current votes table
-    is the snapshot merged with this state on read (:func:`current_votes`),
-    so a micro-batch costs work in proportion to the change log, not to the
-    ballot table.
+    the last committed batch; when ``snapshot`` is given the merged ballots are
+    written to ``current/batch=b``; then b is appended to ``commits``.  A
+    replayed batch recomputes the same state from the same predecessor, so
+    nothing is applied twice, and a change arriving after a higher lsn of its
+    ballot loses to it because the state keeps the maximum lsn.  Without a
+    snapshot the current table is merged on read (:func:`current_votes`), so a
+    micro-batch costs work in proportion to the change log only.
     """
     spark = changes_stream.sparkSession
     cols = [f.name for f in schemas.VOTE_CHANGES.fields]
@@ -146,25 +147,37 @@ def start_stream_apply_changes(changes_stream: DataFrame, root: str, checkpoint:
         if previous is not None:
             prior = spark.read.schema(schemas.VOTE_CHANGES).parquet(f"{root}/latest/batch={previous}")
             incoming = prior.unionByName(incoming)
-        changes.latest_changes(incoming).select(*cols).write.mode("overwrite").parquet(f"{root}/latest/batch={batch_id}")
+        state_path = f"{root}/latest/batch={batch_id}"
+        changes.latest_changes(incoming).select(*cols).write.mode("overwrite").parquet(state_path)
+        if snapshot is not None:
+            state = spark.read.schema(schemas.VOTE_CHANGES).parquet(state_path)
+            changes.merge_latest(snapshot, state).write.mode("overwrite").parquet(f"{root}/current/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/commits")
 
     return _writer(changes_stream, checkpoint, available_now).foreachBatch(upsert).start()
 
 
 def current_votes(spark: SparkSession, snapshot: DataFrame, root: str) -> DataFrame:
-    state = latest_state(spark, root)
-    if state is None:
-        return changes.merge_latest(snapshot, snapshot.limit(0).select(
-            F.lit(None).cast("long").alias("lsn"), F.lit(None).cast("string").alias("op"), *snapshot.columns))
-    return changes.merge_latest(snapshot, state)
+    """The current votes table: the last materialised version, else the snapshot merged
+    with the last committed state."""
+    last = _committed(spark, root)
+    if last is None:
+        empty = spark.createDataFrame([], schemas.VOTE_CHANGES)
+        return changes.merge_latest(snapshot, empty)
+    try:
+        return spark.read.schema(schemas.VOTES).parquet(f"{root}/current/batch={last}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return changes.merge_latest(snapshot, latest_state(spark, root))
 
 
 def stream_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_apply_changes", unique=True)
+    votes = read_source(spark, source_dir, "votes")
     run_available(start_stream_apply_changes(table_stream(spark, source_dir, "vote_changes"), f"{root}/state",
-                                             f"{root}/checkpoint"))
-    return current_votes(spark, read_source(spark, source_dir, "votes"), f"{root}/state")
+                                             f"{root}/checkpoint", snapshot=votes))
+    return current_votes(spark, votes, f"{root}/state")
 
 
 # De-duplication ------------------------------------------------------------------
