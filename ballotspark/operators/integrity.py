@@ -79,6 +79,15 @@ SELECT user_id, count(*) AS vote_rows FROM votes WHERE user_id IS NOT NULL
 GROUP BY user_id HAVING count(*) > 1
 """
 
+def check_repeat_outliers(detected: DataFrame) -> DataFrame:
+    """Voters with more than one row in the outlier table, which declares one row per voter."""
+    return (
+        detected.where(F.col("user_id").isNotNull())
+        .groupBy("user_id").agg(F.count(F.lit(1)).alias("outlier_rows"))
+        .where(F.col("outlier_rows") > 1)
+    )
+
+
 # Declared references: (label, child table, child column, parent table, parent key).
 REFERENCES = [
     ("users.area_id->areas", "users", "area_id", "areas", "area_id"),

@@ -134,17 +134,27 @@ def run_quarantine_bad_votes(spark: SparkSession, source_dir: str, clean_path: s
     write_table(checked.where(F.col("reason").isNotNull()), quarantine_path, mode="overwrite")
 
 
-def run_ingest(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+class IntegrityError(ValueError):
+    """Raised by a strict ingestion when source rows break a declared rule."""
+
+
+def run_ingest(spark: SparkSession, source_dir: str, target_dir: str, strict: bool = False) -> DataFrame:
     """Read each source with its declared schema, enforce keys and limits, and write
     ``<target>/<table>.parquet`` (kept rows, timestamps at millisecond
     precision), so the target is itself a source folder, and
     ``<target>/quarantine/<table>.parquet`` (broken rows with their rule).  A
-    rerun replaces both.  Returns the per-table counts.
+    rerun replaces both.  Returns the per-table counts.  With ``strict`` the
+    job raises :class:`IntegrityError` before writing anything when a row
+    breaks a rule, as the database's constraints would.
     """
     stats = []
     for table in SOURCE_TABLES:
         source = read_source(spark, source_dir, table)
         classified = cut_lineage(integrity.classify_source(source, table))
+        if strict:
+            broken = classified.where(F.col("rule").isNotNull()).groupBy("rule").count().collect()
+            if broken:
+                raise IntegrityError(f"{table}: " + ", ".join(f"{r['count']} rows break {r['rule']}" for r in broken))
         cols = [f.name for f in schemas.SOURCES[table].fields]
         typed = [
             truncate_to_millisecond(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp_ntz"

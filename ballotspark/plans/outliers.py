@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotspark.functions import epoch_seconds
-from ballotspark.operators import ballots
+from ballotspark.operators import ballots, integrity
 from ballotspark.operators.ballots import FEATURE_COLUMNS
 from ballotspark.operators.changes import distinct_changes
 from ballotspark.operators.iforest import IsolationForest, IsolationForestModel, tree_table
@@ -51,6 +51,11 @@ def detect_vote_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return flagged_outliers(fit_forest(feats), feats)
 
 
+def check_repeat_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit the outlier table's one-row-per-voter rule on this run's flagged ballots."""
+    return integrity.check_repeat_outliers(detect_vote_outliers(spark, source_dir))
+
+
 def run_detect_vote_outliers(spark: SparkSession, source_dir: str, model_path: str, sink_path: str) -> DataFrame:
     """Fit, save the model (replacing the previous one) and append flagged ballots.
 

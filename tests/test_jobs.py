@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotspark.operators import tally
+from ballotspark.operators.integrity import check_repeat_outliers
 from ballotspark.plans import audits, night, outliers, results
 from ballotspark.sources import schemas
 from ballotspark.sources.tables import read_source
@@ -83,3 +84,16 @@ def test_election_night_runs_every_step(spark, src, tmp_path):
     assert list(report) == ["ingest", "results", "invalid_votes", "outliers", "area_summary"]
     # The summary covers the ingested areas: rows breaking a rule were quarantined.
     assert report["area_summary"] == read_source(spark, f"{out}/typed", "areas").count()
+
+
+def test_strict_ingest_raises_on_broken_rows(spark, src, tmp_path):
+    with pytest.raises(audits.IntegrityError, match="areas"):
+        audits.run_ingest(spark, src, str(tmp_path / "strict"), strict=True)
+
+
+def test_repeat_outliers_audit(spark):
+    # Made-up flagged rows for the test.
+    detected = spark.createDataFrame(
+        [("v1", "u1", 1, 1, 0, True, -0.1), ("v2", "u1", 2, 1, 0, True, -0.2), ("v3", "u2", 1, 1, 0, True, -0.1),
+         ("v4", None, 1, 1, 0, True, -0.1), ("v5", None, 1, 1, 0, True, -0.1)], schemas.DETECTED_ANOMALIES)
+    assert [tuple(r) for r in check_repeat_outliers(detected).collect()] == [("u1", 2)]
