@@ -109,3 +109,41 @@ def test_dedupe_stream_passes_each_ballot_once(spark, source, tmp_path):
     ids = [r.vote_id for r in out.collect()]
     assert len(ids) == len(set(ids))
     assert set(ids) == {r.vote_id for r in votes.where("vote_id is not null").collect()}
+
+
+def test_materialised_apply_changes_with_restart(spark, source, tmp_path):
+    feed = source["vote_changes"]
+    target, paths = split(feed, str(tmp_path), "vote_changes", 4, salt="materialised")
+    root, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for chunk in (paths[:1], paths[1:]):
+        publish(chunk, target)
+        stream = table_stream(spark, str(tmp_path), "vote_changes", max_files_per_trigger=1)
+        run_available(jobs.start_stream_apply_changes(stream, root, ckpt, snapshot=source["votes"]))
+    got = sorted(map(tuple, jobs.current_votes(spark, source["votes"], root).collect()), key=repr)
+    want = sorted(map(tuple, changes.apply_changes(source["votes"], feed).collect()), key=repr)
+    assert got == want
+
+
+def test_invalid_votes_stream_writes_each_row_once_across_restart(spark, source, tmp_path):
+    target, paths = split(source["votes"], str(tmp_path), "votes", 4, salt="invalid")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    for chunk in (paths[:2], paths[2:]):
+        publish(chunk, target)
+        stream = table_stream(spark, str(tmp_path), "votes", max_files_per_trigger=1)
+        run_available(jobs.start_stream_invalid_votes(stream, sink, ckpt))
+    got = sorted(map(tuple, spark.read.schema(schemas.ANALYZED_ANOMALIES).parquet(sink).collect()), key=repr)
+    want = sorted(map(tuple, ballots.invalid_votes(source["votes"]).collect()), key=repr)
+    assert got == want
+
+
+def test_vote_rates_stream_equals_batch(spark, source, tmp_path):
+    target, paths = split(source["votes"], str(tmp_path), "votes", 3, salt="rates")
+    publish(paths, target)
+    stream = table_stream(spark, str(tmp_path), "votes", max_files_per_trigger=1)
+    run_available(jobs.start_stream_vote_rates(stream, str(tmp_path / "flags"), str(tmp_path / "ckpt")))
+    def rounded(rows):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+
+    got = rounded(spark.read.parquet(str(tmp_path / "flags")).collect())
+    want = rounded(monitoring.vote_rate_anomalies(source["votes"]).collect())
+    assert got == want
