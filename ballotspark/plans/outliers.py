@@ -64,7 +64,7 @@ def run_detect_vote_outliers(spark: SparkSession, source_dir: str, model_path: s
     try:
         feats = features(spark, source_dir)
         model = fit_forest(feats)
-        model.save(spark, model_path)
+        model.save(model_path)
         flagged = flagged_outliers(model, feats)
         write_table(flagged, sink_path, mode="append")
         log.info("outlier model saved to %s; flagged ballots appended to %s", model_path, sink_path)
@@ -104,9 +104,9 @@ def iforest_reload(spark: SparkSession, source_dir: str, model_path: str | None
     feats = features(spark, source_dir)
     model = fit_forest(feats)
     path = model_path or scratch_path(spark, "iforest_model", unique=True)
-    model.save(spark, path)
-    model.save(spark, path)
-    loaded = IsolationForestModel.load(spark, path)
+    model.save(path)
+    model.save(path)
+    loaded = IsolationForestModel.load(path)
     if loaded.offset != model.offset:
         raise AssertionError("saved offset differs from the fitted one")
     before = model.transform(feats).withColumnRenamed("anomaly_score", "score_before")
@@ -162,14 +162,14 @@ def new_ballot_features(changes: DataFrame, users: DataFrame) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, model_path: str, feats: DataFrame) -> DataFrame:
     """Score rows with a saved model; the model is loaded, never refitted."""
-    model = IsolationForestModel.load(spark, model_path)
+    model = IsolationForestModel.load(model_path)
     return model.transform(feats)
 
 
 def score_new_votes(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and save the batch model, then score ballots inserted later with the saved copy."""
     path = model_path or scratch_path(spark, "iforest_model", unique=True)
-    fit_forest(features(spark, source_dir)).save(spark, path)
+    fit_forest(features(spark, source_dir)).save(path)
     fresh = new_ballot_features(read_source(spark, source_dir, "vote_changes"), read_source(spark, source_dir, "users"))
     return score_with_saved_model(spark, path, fresh).select(
         "lsn", "vote_id", "vote_area_id", "user_area_id", "vote_time", "anomaly_score", "anomaly"

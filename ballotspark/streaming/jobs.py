@@ -86,7 +86,7 @@ def flag_stream(votes_stream: DataFrame, users: DataFrame, model: IsolationFores
 def start_stream_anomalies(votes_stream: DataFrame, users: DataFrame, model_path: str, sink_path: str,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Score arriving ballots with the saved model (loaded, never refitted) and append flagged ones."""
-    model = IsolationForestModel.load(votes_stream.sparkSession, model_path)
+    model = IsolationForestModel.load(model_path)
     flagged = flag_stream(votes_stream, users, model)
     return _writer(flagged, checkpoint, available_now).outputMode("append").format("parquet").option(
         "path", sink_path).start()
@@ -94,7 +94,7 @@ def start_stream_anomalies(votes_stream: DataFrame, users: DataFrame, model_path
 
 def stream_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_anomalies", unique=True)
-    fit_forest(features(spark, source_dir)).save(spark, f"{root}/model")
+    fit_forest(features(spark, source_dir)).save(f"{root}/model")
     users = read_source(spark, source_dir, "users")
     run_available(start_stream_anomalies(table_stream(spark, source_dir, "votes"), users, f"{root}/model",
                                          f"{root}/sink", f"{root}/checkpoint"))

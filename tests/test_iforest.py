@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from ballotspark.operators.iforest import IsolationForest, IsolationForestModel, average_path_length
@@ -123,9 +124,9 @@ def test_large_multiplicity_pool(spark):
 def test_save_and_load_score_the_same(spark, clustered, tmp_path):
     model = fit(clustered)
     path = str(tmp_path / "model")
-    model.save(spark, path)
-    model.save(spark, path)
-    loaded = IsolationForestModel.load(spark, path)
+    model.save(path)
+    model.save(path)
+    loaded = IsolationForestModel.load(path)
     assert loaded.offset == model.offset and loaded.psi == model.psi
     a = [r.anomaly_score for r in model.transform(clustered).orderBy("a").collect()]
     b = [r.anomaly_score for r in loaded.transform(clustered).orderBy("a").collect()]
@@ -139,3 +140,11 @@ def test_approximate_offset_rank(clustered):
     ranks = np.nonzero(raw == model.offset)[0] + 1
     target = int(np.ceil(0.05 * n))
     assert len(ranks) and np.min(np.abs(ranks - target)) <= max(1, 0.001 * n)
+
+
+def test_forest_is_a_pipeline_stage(spark, clustered):
+    pipeline = Pipeline(stages=[IsolationForest(COLS, num_trees=10)])
+    fitted = pipeline.fit(clustered)
+    out = fitted.transform(clustered)
+    assert {"raw_score", "anomaly_score", "anomaly"} <= set(out.columns)
+    assert IsolationForest(COLS).getOrDefault("numTrees") == 100

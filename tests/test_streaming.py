@@ -86,7 +86,7 @@ def test_area_summary_stream(spark, source, tmp_path):
 
 def test_anomaly_stream_equals_batch_scoring(spark, source, tmp_path):
     feats = ballots.model_rows(source["votes"], source["users"])
-    fit_forest(feats).save(spark, str(tmp_path / "model"))
+    fit_forest(feats).save(str(tmp_path / "model"))
     target, paths = split(source["votes"], str(tmp_path), "votes", 3)
     publish(paths, target)
     stream = table_stream(spark, str(tmp_path), "votes", max_files_per_trigger=1)
@@ -94,7 +94,7 @@ def test_anomaly_stream_equals_batch_scoring(spark, source, tmp_path):
                                               str(tmp_path / "sink"), str(tmp_path / "ckpt")))
     got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "sink")).select(*jobs.STREAM_ANOMALY_COLUMNS)
                      .collect()), key=repr)
-    model = IsolationForestModel.load(spark, str(tmp_path / "model"))
+    model = IsolationForestModel.load(str(tmp_path / "model"))
     want = sorted(map(tuple, jobs.flag_stream(source["votes"], source["users"], model).collect()), key=repr)
     assert got == want
 
