@@ -90,15 +90,32 @@ def interpolated_quantile(df: DataFrame, value_col: str, q: float, weight_col: s
     return (v0 + (v1 - v0) * frac if frac else v0), n
 
 
-def kth_smallest_pair(df: DataFrame, k: int, value_col: str, tie_col: str, topk_limit: int = 100_000):
+# Largest number of rows a top-k may merge in one task (k rows from each input partition).
+TOPK_MERGE_BUDGET = 2_000_000
+
+
+def _fits_topk(df: DataFrame, k: int) -> bool:
+    return k * df.rdd.getNumPartitions() <= TOPK_MERGE_BUDGET
+
+
+def string_order_proxy(c) -> "F.Column":
+    """A double that never decreases as the string increases in binary (code point) order:
+    the first 52 bits of its UTF-8 bytes, zero-padded."""
+    col = F.col(c) if isinstance(c, str) else c
+    hex13 = F.rpad(F.substring(F.hex(F.encode(col, "UTF-8")), 1, 13), 13, "0")
+    return F.conv(hex13, 16, 10).cast("double")
+
+
+def kth_smallest_pair(df: DataFrame, k: int, value_col: str, tie_col: str):
     """The k-th smallest (value, tie) pair, 1-based; rows are distinct in ``tie_col``.
 
-    Small k uses Spark's per-task top-k; large k finds the k-th value by
-    histogram narrowing and then breaks ties among the (rare) rows sharing it.
+    When k rows per partition can be merged cheaply this is Spark's top-k;
+    otherwise the k-th value is found by histogram narrowing and ties among
+    rows sharing it are broken by ``tie_col``.
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    if k <= topk_limit:
+    if _fits_topk(df, k):
         last = df.orderBy(value_col, tie_col).limit(k).agg(F.max(F.struct(value_col, tie_col)).alias("m")).first()["m"]
         return last[0], last[1]
     (kth,) = values_at_ranks(df, value_col, [k - 1])
@@ -114,3 +131,24 @@ def smallest_k_mask(k: int, value_col: str, tie_col: str, pair) -> "F.Column":
     """Predicate selecting exactly the k rows up to and including ``pair``."""
     value, tie = pair
     return (F.col(value_col) < F.lit(value)) | ((F.col(value_col) == F.lit(value)) & (F.col(tie_col) <= F.lit(tie)))
+
+
+def smallest_by_key(df: DataFrame, k: int, key_col: str) -> DataFrame:
+    """The k rows with the smallest distinct string ``key_col`` (binary order), or all rows.
+
+    Small merges use Spark's top-k.  Otherwise an order-preserving numeric
+    prefix of the key is ranked by histogram narrowing; rows whose prefix is
+    below the k-th prefix are taken, and only rows sharing the k-th prefix are
+    sorted on the full key to fill the remaining places.
+    """
+    if _fits_topk(df, k):
+        return df.orderBy(key_col).limit(int(k))
+    keyed = df.withColumn("_proxy", string_order_proxy(key_col))
+    n = keyed.count()
+    if k >= n:
+        return df
+    (cut,) = values_at_ranks(keyed, "_proxy", [k - 1])
+    below = keyed.where(F.col("_proxy") < F.lit(cut))
+    rest = k - below.count()
+    boundary = keyed.where(F.col("_proxy") == F.lit(cut)).orderBy(key_col).limit(rest)
+    return below.unionByName(boundary).drop("_proxy")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from ballotspark.operators import selection
 from ballotspark.operators.selection import interpolated_quantile, kth_smallest_pair, values_at_ranks
 
 
@@ -44,8 +45,19 @@ def test_out_of_range_rank(values):
         values_at_ranks(df, "v", [len(v)])
 
 
-def test_kth_pair_large_path_matches_topk(spark):
+def test_kth_pair_large_path_matches_topk(spark, monkeypatch):
     df = spark.range(5000).selectExpr("cast(id as string) as k", "cast((id * 7919) % 1000 as double) as u")
     small = kth_smallest_pair(df, 1234, "u", "k")
-    large = kth_smallest_pair(df, 1234, "u", "k", topk_limit=10)
+    monkeypatch.setattr(selection, "TOPK_MERGE_BUDGET", 10)
+    large = kth_smallest_pair(df, 1234, "u", "k")
     assert small == large
+
+
+def test_smallest_by_key_large_path(spark, monkeypatch):
+    # Keys share long prefixes and include accents, empty and padded strings.
+    keys = [f"voter-{i:05d}" for i in range(3000)] + ["", " x", "é", "voter-0", "Voter-1", "voter-00001a"]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "user_id string, area_id long").repartition(7)
+    monkeypatch.setattr(selection, "TOPK_MERGE_BUDGET", 10)
+    for k in (1, 17, 1500, len(keys)):
+        got = sorted(r.user_id for r in selection.smallest_by_key(df, k, "user_id").collect())
+        assert got == sorted(keys, key=lambda s: s.encode("utf-8"))[:k]
