@@ -79,3 +79,23 @@ def test_matches_reference_sql(spark, folder, query, sql):
     if not os.path.isdir(path):
         pytest.skip(f"{folder} tables not present")
     assert_same(query(spark, path), sql, path)
+
+
+TIME_CASES = [
+    (results.candidate_daily_totals, tally.CANDIDATE_DAILY_TOTALS_SQL),
+    (audits.votes_per_hour, monitoring.VOTES_PER_HOUR_SQL),
+    (audits.vote_features, ballots.VOTE_FEATURES_SQL),
+    (audits.off_hours_votes, ballots.OFF_HOURS_VOTES_SQL),
+    (audits.snapshot_as_of, changes.SNAPSHOT_AS_OF_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", TIME_CASES, ids=[q.__name__ for q, _ in TIME_CASES])
+def test_results_do_not_depend_on_session_time_zone(spark, query, sql):
+    path = os.path.join(data_root(), "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(query(spark, path), sql, path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
