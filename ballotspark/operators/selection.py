@@ -95,7 +95,15 @@ TOPK_MERGE_BUDGET = 2_000_000
 
 
 def _fits_topk(df: DataFrame, k: int) -> bool:
-    return k * df.rdd.getNumPartitions() <= TOPK_MERGE_BUDGET
+    """Whether merging k rows from each task stays within budget.
+
+    The task count is taken from the session (shuffle partitions and default
+    parallelism) rather than from the plan, which would have to run its
+    shuffle stages to report partition counts under adaptive execution.
+    """
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return k * tasks <= TOPK_MERGE_BUDGET
 
 
 def string_order_proxy(c) -> "F.Column":

@@ -113,7 +113,8 @@ def test_large_multiplicity_pool(spark):
     df = hot.unionByName(rest)
     est = IsolationForest(COLS)
     points = est._points(df)
-    pool = est._pool(points, 30000, 25600).toPandas()
+    _, pool = est._pool(points, 30000, 25600)
+    pool = pool.toPandas()
     assert len(pool) == 25600
     share = ((pool.a == 1) & (pool.b == 1) & (pool.c == 1)).mean()
     # 2/3 of rows are the hot point (plus the few rest rows equal to it)
