@@ -17,7 +17,7 @@ from ballotspark.operators.ballots import FEATURE_COLUMNS
 from ballotspark.operators.changes import distinct_changes
 from ballotspark.operators.iforest import IsolationForest, IsolationForestModel, tree_table
 from ballotspark.sources import schemas
-from ballotspark.sources.tables import conform, read_source, scratch_path, write_table
+from ballotspark.sources.tables import conform, cut_lineage, read_source, scratch_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +25,13 @@ SEED = 42
 
 
 def features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Joined ballots with their three features, written once to the checkpoint folder.
+
+    Fitting and scoring both read these rows; materialising them means the
+    ballot-to-voter shuffle join runs once per job instead of twice.
+    """
     votes, users = read_source(spark, source_dir, "votes"), read_source(spark, source_dir, "users")
-    return ballots.model_rows(votes, users)
+    return cut_lineage(ballots.model_rows(votes, users))
 
 
 def fit_forest(feats: DataFrame, seed: int = SEED, offset_method: str = "exact") -> IsolationForestModel:
