@@ -97,3 +97,34 @@ def test_repeat_outliers_audit(spark):
         [("v1", "u1", 1, 1, 0, True, -0.1), ("v2", "u1", 2, 1, 0, True, -0.2), ("v3", "u2", 1, 1, 0, True, -0.1),
          ("v4", None, 1, 1, 0, True, -0.1), ("v5", None, 1, 1, 0, True, -0.1)], schemas.DETECTED_ANOMALIES)
     assert [tuple(r) for r in check_repeat_outliers(detected).collect()] == [("u1", 2)]
+
+
+def test_replacing_sinks_rerun_to_the_same_table(spark, src, tmp_path):
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    for _ in range(2):
+        audits.run_quarantine_bad_votes(spark, src, clean, quarantine)
+    checked = audits.quarantine_bad_votes(spark, src)
+    assert spark.read.parquet(quarantine).count() == checked.count()
+    distinct_rows = read_source(spark, src, "votes").dropDuplicates().count()
+    assert spark.read.parquet(clean).count() + checked.count() == distinct_rows
+
+    applied, bad = str(tmp_path / "applied"), str(tmp_path / "bad")
+    for _ in range(2):
+        audits.run_invalid_changes(spark, src, applied, bad)
+    feed = read_source(spark, src, "vote_changes")
+    assert spark.read.parquet(applied).count() + spark.read.parquet(bad).count() == feed.dropDuplicates(["lsn"]).count()
+
+    log = str(tmp_path / "log")
+    for _ in range(2):
+        audits.run_compact_changes(spark, src, log)
+    assert spark.read.parquet(log).count() == audits.compact_changes(spark, src).count()
+
+    current = str(tmp_path / "current")
+    first = sorted(map(tuple, audits.run_apply_changes(spark, src, current).collect()), key=repr)
+    second = sorted(map(tuple, audits.run_apply_changes(spark, src, current).collect()), key=repr)
+    assert first == second
+
+    summary = str(tmp_path / "summary")
+    for _ in range(2):
+        audits.run_area_summary(spark, src, summary)
+    assert spark.read.parquet(summary).count() == read_source(spark, src, "areas").count()
