@@ -204,33 +204,76 @@ def stream_dedupe_votes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Area dashboard --------------------------------------------------------------------
 
+_SIGHTING_SCHEMA = ("area_id long, new_voters long, votes long, valid_votes long, invalid_votes long, "
+                    "unflagged_votes long")
+_COUNT_COLUMNS = ["votes", "valid_votes", "invalid_votes", "unflagged_votes", "voters"]
+
+
+def _sightings(key, batches, state):
+    """Per (area, voter) key and micro-batch: ballot counts by flag, and whether the voter is
+    new to the area.  The state only remembers that the pair has been seen; the batches are
+    consumed one Arrow chunk at a time, so a hot key needs no more memory than a cold one."""
+    import pandas as pd
+
+    area_id, user_id = key
+    votes = valid = invalid = unflagged = 0
+    for pdf in batches:
+        flags = pdf["is_valid"]
+        votes += len(pdf)
+        valid += int(flags.eq(True).sum())
+        invalid += int(flags.eq(False).sum())
+        unflagged += int(flags.isna().sum())
+    new = 0
+    if user_id is not None and not state.exists:
+        state.update((True,))
+        new = 1
+    yield pd.DataFrame({"area_id": [area_id], "new_voters": [new], "votes": [votes], "valid_votes": [valid],
+                        "invalid_votes": [invalid], "unflagged_votes": [unflagged]})
+
+
+def _area_totals(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Per-area totals after the last committed batch before ``batch_id``."""
+    last = _committed(spark, root)
+    if last is not None and last >= batch_id:
+        last = batch_id - 1 if batch_id > 0 else None
+    if last is None:
+        return None
+    return spark.read.parquet(f"{root}/totals/batch={last}")
+
+
 def start_stream_area_summary(votes_stream: DataFrame, areas: DataFrame, root: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Replace the per-area dashboard summary after each micro-batch.
 
-    Each batch stores its per-area counts and its distinct (area, voter)
-    pairs under ``batch_id=b`` (replacing only that partition, so replays are
-    harmless); the summary adds the counts and counts distinct pairs over
-    all batches, then overwrites ``summary``.
+    A stateful step keyed by (area, voter) emits each batch's ballot counts and
+    marks voters seen for the first time in an area (Spark's state store keeps
+    one flag per pair and restores it on restart).  Each batch adds its deltas
+    to the per-area totals of the last committed batch, writes them to
+    ``totals/batch=b``, commits b, and overwrites ``summary``.  A replayed batch
+    recomputes the same totals from the same predecessor, and per-batch work
+    is proportional to the batch, not to the history.
     """
     spark = votes_stream.sparkSession
+    state_schema = "seen boolean"
+    deltas = (
+        votes_stream.where(F.col("area_id").isNotNull())
+        .select("area_id", "user_id", "is_valid")
+        .groupBy("area_id", "user_id")
+        .applyInPandasWithState(_sightings, _SIGHTING_SCHEMA, state_schema, "append", "NoTimeout")
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        known = batch.where(F.col("area_id").isNotNull())
-        counts = monitoring.area_counts(known).drop("voters").withColumn("batch_id", F.lit(batch_id))
-        pairs = (known.where(F.col("user_id").isNotNull()).select("area_id", "user_id").dropDuplicates()
-                 .withColumn("batch_id", F.lit(batch_id)))
-        for df, name in ((counts, "counts"), (pairs, "pairs")):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(f"{root}/{name}"))
-        all_counts = spark.read.parquet(f"{root}/counts").groupBy("area_id").agg(
-            *[F.sum(c).alias(c) for c in ("votes", "valid_votes", "invalid_votes", "unflagged_votes")])
-        voters = (spark.read.parquet(f"{root}/pairs").select("area_id", "user_id").dropDuplicates()
-                  .groupBy("area_id").agg(F.count(F.lit(1)).alias("voters")))
-        summary = monitoring.summarize_areas(all_counts.join(voters, "area_id", "left"), areas)
-        summary.write.mode("overwrite").parquet(f"{root}/summary")
-
-    return _writer(votes_stream, checkpoint, available_now).foreachBatch(publish).start()
+        step = batch.groupBy("area_id").agg(
+            *[F.sum(c).alias(c) for c in _COUNT_COLUMNS[:4]], F.sum("new_voters").alias("voters"))
+        previous = _area_totals(spark, root, batch_id)
+        totals = step if previous is None else previous.unionByName(step)
+        totals = totals.groupBy("area_id").agg(*[F.sum(c).cast("long").alias(c) for c in _COUNT_COLUMNS])
+        totals.write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/commits")
+        current = spark.read.parquet(f"{root}/totals/batch={batch_id}")
+        monitoring.summarize_areas(current, areas).write.mode("overwrite").parquet(f"{root}/summary")
+
+    return _writer(deltas, checkpoint, available_now).outputMode("append").foreachBatch(publish).start()
 
 
 def stream_area_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -147,3 +147,17 @@ def test_vote_rates_stream_equals_batch(spark, source, tmp_path):
     got = rounded(spark.read.parquet(str(tmp_path / "flags")).collect())
     want = rounded(monitoring.vote_rate_anomalies(source["votes"]).collect())
     assert got == want
+
+
+def test_area_summary_stream_resumes_with_its_state(spark, source, tmp_path):
+    votes = source["votes"]
+    # Replayed copies land in later files, so voters seen before the restart must be remembered.
+    target, paths = split(votes.unionByName(votes.limit(400)), str(tmp_path), "votes", 4, salt="restart")
+    root, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for chunk in (paths[:2], paths[2:]):
+        publish(chunk, target)
+        stream = table_stream(spark, str(tmp_path), "votes", max_files_per_trigger=1)
+        run_available(jobs.start_stream_area_summary(stream, source["areas"], root, ckpt))
+    got = sorted(map(tuple, spark.read.parquet(f"{root}/summary").collect()))
+    want = sorted(map(tuple, monitoring.area_summary(votes.unionByName(votes.limit(400)), source["areas"]).collect()))
+    assert got == want
