@@ -290,16 +290,6 @@ FROM d
 """
 
 
-def fold_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge two candidate_id/total_votes tables by adding counts."""
-    return (
-        stored.select("candidate_id", "total_votes")
-        .unionByName(batch.select("candidate_id", "total_votes"))
-        .groupBy("candidate_id")
-        .agg(F.sum("total_votes").cast("long").alias("total_votes"))
-    )
-
-
 def with_candidate(totals: DataFrame, candidates: DataFrame) -> DataFrame:
     return totals.join(candidates.select("candidate_id", "name", "area_id"), "candidate_id").select(
         "candidate_id", "name", "area_id", "total_votes"

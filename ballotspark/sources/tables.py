@@ -24,10 +24,6 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.SOURCES[name]).parquet(table_path(folder, name))
 
 
-def read_sources(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_source(spark, folder, n) for n in names]
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it."""
     folder = spark.sparkContext.getCheckpointDir()
