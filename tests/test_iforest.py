@@ -1,11 +1,14 @@
 """Properties of the distributed Isolation Forest."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from ballotspark.operators.iforest import IsolationForest, IsolationForestModel, average_path_length
+from ballotspark.plans import outliers
 
 COLS = ["a", "b", "c"]
 
@@ -149,3 +152,17 @@ def test_forest_is_a_pipeline_stage(spark, clustered):
     out = fitted.transform(clustered)
     assert {"raw_score", "anomaly_score", "anomaly"} <= set(out.columns)
     assert IsolationForest(COLS).getOrDefault("numTrees") == 100
+
+
+def test_scores_on_dirty_tables_obey_the_laws(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("odd tables not present")
+    scored = outliers.iforest_scores(spark, folder)
+    rows = scored.count()
+    flagged = scored.where("anomaly").count()
+    assert flagged <= int(0.05 * (rows - 1)) + 1
+    per_point = scored.groupBy("vote_area_id", "user_area_id", "vote_time").agg(
+        F.countDistinct("raw_score").alias("n"))
+    assert per_point.where("n > 1").count() == 0
+    assert rows == outliers.features(spark, folder).count()
