@@ -90,7 +90,9 @@ def certified_results(votes: DataFrame, users: DataFrame, candidates: DataFrame)
        when they are equal the id is carried by exactly one distinct row
        (exact repeats collapse), otherwise the id is ambiguous and dropped.
        Memory per key is two rows, so a hot vote_id cannot overflow a task.
-    2. Eligible ballots are semi-joined to the voter roll on the exact user_id.
+    2. Eligible ballots are semi-joined to the candidate list and to the voter
+       roll on the exact user_id, so a voter's first ballot is chosen among
+       eligible ballots only.
     3. Each voter keeps the earliest ballot (then the smallest vote_id) with a
        per-user min-aggregate; the join output is already partitioned by
        user_id, so this needs no second shuffle.
@@ -109,7 +111,10 @@ def certified_results(votes: DataFrame, users: DataFrame, candidates: DataFrame)
         & F.col("user_id").isNotNull()
         & F.col("candidate_id").isNotNull()
     )
-    registered = eligible.join(users.select("user_id"), "user_id", "left_semi")
+    registered = (
+        eligible.join(candidates.select("candidate_id"), "candidate_id", "left_semi")
+        .join(users.select("user_id"), "user_id", "left_semi")
+    )
     first = (
         registered.groupBy("user_id")
         .agg(F.min(F.struct("vote_time", "vote_id", "candidate_id")).alias("first"))

@@ -25,7 +25,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return str(v)
     if isinstance(v, (list, tuple)):
@@ -47,3 +47,9 @@ def assert_same(spark_df, sql: str, folder: str):
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     for a, b in zip(g, e):
         assert a == b, f"{a} != {b}"
+    raw_e = {tuple(norm(x) for x in r): r for r in expected}
+    for r in got:
+        twin = raw_e[tuple(norm(x) for x in r)]
+        for x, y in zip(r, twin):
+            if isinstance(x, float) and isinstance(y, float) and not (math.isnan(x) and math.isnan(y)):
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12), f"{x} != {y} in {r}"

@@ -78,3 +78,19 @@ def test_foreign_keys_only_real_orphans(election):
 def test_reasons_of_invalid_ballots(election):
     got = {r.vote_id: r.reason for r in ballots.invalid_vote_reasons(election["votes"], election["users"]).collect()}
     assert got == {"v07": "wrong_area_and_time", "v10": "no_voter"}
+
+
+def test_certified_first_eligible_ballot_counts(spark, election):
+    extra = spark.createDataFrame([
+        # u8's earliest ballot names an unknown candidate, so the later one counts.
+        ("v20", "u8", 99, 2, ts("2025-01-15 09:00:00"), True),
+        ("v21", "u8", 5, 2, ts("2025-01-15 10:00:00"), True),
+        # v22 is carried by two different rows, so neither counts.
+        ("v22", "u5", 5, 3, ts("2025-01-15 08:00:00"), True),
+        ("v22", "u5", 5, 3, ts("2025-01-15 08:00:01"), True),
+    ], schemas.VOTES)
+    votes = election["votes"].unionByName(extra)
+    got = {r.candidate_id: r.total_votes
+           for r in tally.certified_results(votes, election["users"], election["candidates"]).collect()}
+    # u1 counts once (v07 is invalid); u5 keeps v05; u8 keeps v21.
+    assert got == {1: 2, 2: 2, 3: 1, 5: 1}
