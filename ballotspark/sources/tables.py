@@ -25,10 +25,18 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    When only the ``spark.checkpoint.dir`` setting is present, it is applied to
+    the SparkContext so that ``checkpoint()`` writes there too.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for sinks and checkpoints"
