@@ -115,42 +115,39 @@ def _committed(spark: SparkSession, root: str) -> int | None:
 
 
 def latest_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest-change-per-ballot table of the last committed micro-batch."""
+    """Latest change per ballot over all committed micro-batches (highest lsn wins)."""
     last = _committed(spark, root)
     if last is None:
         return None
-    return spark.read.schema(schemas.VOTE_CHANGES).parquet(f"{root}/latest/batch={last}")
+    deltas = spark.read.parquet(f"{root}/deltas").where(F.col("batch_id") <= F.lit(last))
+    cols = [f.name for f in schemas.VOTE_CHANGES.fields]
+    return changes.latest_changes(deltas.select(*cols))
 
 
 def start_stream_apply_changes(changes_stream: DataFrame, root: str, checkpoint: str,
                                snapshot: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
-    """Fold each micro-batch of changes into the latest change per ballot and upsert the
-    result into the current votes table.
-
-    The state after batch b is written to ``latest/batch=b`` from the state of
-    the last committed batch; when ``snapshot`` is given the merged ballots are
-    written to ``current/batch=b``; then b is appended to ``commits``.  A
-    replayed batch recomputes the same state from the same predecessor, so
-    nothing is applied twice, and a change arriving after a higher lsn of its
-    ballot loses to it because the state keeps the maximum lsn.  Without a
-    snapshot the current table is merged on read (:func:`current_votes`), so a
-    micro-batch costs work in proportion to the change log only.
+    """Upsert each micro-batch of changes: record its latest change per ballot, and
+    optionally rewrite the current votes table.
+
+    Batch b writes only its own latest change per ballot to the
+    ``deltas/batch_id=b`` partition (a replay replaces the partition), then
+    appends b to ``commits``.  The state is the highest-lsn change per ballot
+    across committed partitions, so a change arriving after a higher lsn of
+    its ballot never overrides it, and a micro-batch costs work in proportion
+    to its own rows.  When ``snapshot`` is given, the merged ballots are also
+    written to ``current/batch=b``; on large tables leave it out and read
+    :func:`current_votes`, which merges on read.
     """
     spark = changes_stream.sparkSession
     cols = [f.name for f in schemas.VOTE_CHANGES.fields]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.where(F.col("vote_id").isNotNull()).select(*cols)
-        previous = _committed(spark, root)
-        if previous is not None and previous >= batch_id:
-            previous = batch_id - 1 if batch_id > 0 else None
-        if previous is not None:
-            prior = spark.read.schema(schemas.VOTE_CHANGES).parquet(f"{root}/latest/batch={previous}")
-            incoming = prior.unionByName(incoming)
-        state_path = f"{root}/latest/batch={batch_id}"
-        changes.latest_changes(incoming).select(*cols).write.mode("overwrite").parquet(state_path)
+        latest = changes.latest_changes(batch.where(F.col("vote_id").isNotNull()).select(*cols))
+        (latest.select(*cols).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/deltas"))
         if snapshot is not None:
-            state = spark.read.schema(schemas.VOTE_CHANGES).parquet(state_path)
+            deltas = spark.read.parquet(f"{root}/deltas").where(F.col("batch_id") <= F.lit(batch_id))
+            state = changes.latest_changes(deltas.select(*cols))
             changes.merge_latest(snapshot, state).write.mode("overwrite").parquet(f"{root}/current/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/commits")
 
