@@ -166,3 +166,13 @@ def test_scores_on_dirty_tables_obey_the_laws(spark):
         F.countDistinct("raw_score").alias("n"))
     assert per_point.where("n > 1").count() == 0
     assert rows == outliers.features(spark, folder).count()
+
+
+def test_new_ballots_score_like_equal_fitted_rows(spark, sf001):
+    new = outliers.score_new_votes(spark, sf001)
+    fitted = outliers.iforest_scores(spark, sf001)
+    keys = ["vote_area_id", "user_area_id", "vote_time"]
+    pairs = new.alias("n").join(fitted.alias("f").dropDuplicates(keys), keys).select(
+        F.col("n.anomaly_score").alias("a"), F.col("f.anomaly_score").alias("b"))
+    rows = pairs.collect()
+    assert rows and all(r.a == r.b for r in rows)
