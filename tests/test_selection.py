@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ballotspark.operators import selection
 from ballotspark.operators.selection import interpolated_quantile, kth_smallest_pair, values_at_ranks
@@ -61,3 +63,18 @@ def test_smallest_by_key_large_path(spark, monkeypatch):
     for k in (1, 17, 1500, len(keys)):
         got = sorted(r.user_id for r in selection.smallest_by_key(df, k, "user_id").collect())
         assert got == sorted(keys, key=lambda s: s.encode("utf-8"))[:k]
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    values=st.lists(st.sampled_from([-3.5, -1.0, 0.0, 0.0, 2.25, 1e-300, 7.0, 1e12]) | st.floats(-1e6, 1e6),
+                    min_size=1, max_size=60),
+    data=st.data(),
+)
+def test_ranks_match_numpy_for_any_values(spark, values, data):
+    weights = data.draw(st.lists(st.integers(1, 5), min_size=len(values), max_size=len(values)))
+    df = spark.createDataFrame([(float(v), int(w)) for v, w in zip(values, weights)], "v double, w long")
+    expanded = np.sort(np.repeat(np.array(values, dtype=float), weights))
+    rank = data.draw(st.integers(0, len(expanded) - 1))
+    got = values_at_ranks(df, "v", [rank], "w", buckets=4, collect_limit=3)
+    assert got == [expanded[rank]]
