@@ -50,77 +50,77 @@ def run_invalid_votes_report(spark: SparkSession, source_dir: str, sink_path: st
         raise
 
 
-def votes_with_voters(spark, source_dir):
+def votes_with_voters(spark: SparkSession, source_dir: str) -> DataFrame:
     return ballots.votes_with_voters(*_t(spark, source_dir, "votes", "users"))
 
 
-def vote_features(spark, source_dir):
+def vote_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return ballots.vote_features(*_t(spark, source_dir, "votes", "users"))
 
 
-def first_vote_per_voter(spark, source_dir):
+def first_vote_per_voter(spark: SparkSession, source_dir: str) -> DataFrame:
     return ballots.first_vote_per_voter(*_t(spark, source_dir, "votes"))
 
 
-def cross_area_votes(spark, source_dir):
+def cross_area_votes(spark: SparkSession, source_dir: str) -> DataFrame:
     return ballots.cross_area_votes(*_t(spark, source_dir, "votes", "users"))
 
 
-def off_hours_votes(spark, source_dir):
+def off_hours_votes(spark: SparkSession, source_dir: str) -> DataFrame:
     return ballots.off_hours_votes(*_t(spark, source_dir, "votes"))
 
 
-def invalid_vote_reasons(spark, source_dir):
+def invalid_vote_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return ballots.invalid_vote_reasons(*_t(spark, source_dir, "votes", "users"))
 
 
-def registered_after_vote(spark, source_dir):
+def registered_after_vote(spark: SparkSession, source_dir: str) -> DataFrame:
     return ballots.registered_after_vote(*_t(spark, source_dir, "votes", "users"))
 
 
-def candidate_area_mismatch(spark, source_dir):
+def candidate_area_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return ballots.candidate_area_mismatch(*_t(spark, source_dir, "votes", "candidates"))
 
 
-def non_voters(spark, source_dir):
+def non_voters(spark: SparkSession, source_dir: str) -> DataFrame:
     return ballots.non_voters(*_t(spark, source_dir, "users", "votes"))
 
 
 # Integrity ---------------------------------------------------------------
 
-def check_primary_keys(spark, source_dir):
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.check_primary_keys(_tables(spark, source_dir))
 
 
-def check_unique_emails(spark, source_dir):
+def check_unique_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.check_unique_emails(*_t(spark, source_dir, "users"))
 
 
-def check_repeat_voters(spark, source_dir):
+def check_repeat_voters(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.check_repeat_voters(*_t(spark, source_dir, "votes"))
 
 
-def check_foreign_keys(spark, source_dir):
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.check_foreign_keys(_tables(spark, source_dir))
 
 
-def duplicate_vote_rows(spark, source_dir):
+def duplicate_vote_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.duplicate_vote_rows(*_t(spark, source_dir, "votes"))
 
 
-def conflicting_vote_ids(spark, source_dir):
+def conflicting_vote_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.conflicting_vote_ids(*_t(spark, source_dir, "votes"))
 
 
-def duplicate_accounts(spark, source_dir):
+def duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.duplicate_accounts(*_t(spark, source_dir, "users"))
 
 
-def conform_schema(spark, source_dir):
+def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.conform_schema(_tables(spark, source_dir, (*SOURCE_TABLES, "vote_changes")))
 
 
-def quarantine_bad_votes(spark, source_dir):
+def quarantine_bad_votes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined ballot rows with the first rule each breaks."""
     checked = integrity.quarantine_bad_votes(*_t(spark, source_dir, "votes", "users", "candidates", "areas"))
     return checked.where(F.col("reason").isNotNull())
@@ -180,7 +180,7 @@ def ingest_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Change feed ---------------------------------------------------------------
 
-def apply_changes(spark, source_dir):
+def apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.apply_changes(*_t(spark, source_dir, "votes", "vote_changes"))
 
 
@@ -194,11 +194,11 @@ def run_apply_changes(spark: SparkSession, source_dir: str, current_path: str) -
 SNAPSHOT_DEFAULT = dt.datetime(2026, 11, 6)
 
 
-def snapshot_as_of(spark, source_dir, as_of: dt.datetime = SNAPSHOT_DEFAULT):
+def snapshot_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = SNAPSHOT_DEFAULT) -> DataFrame:
     return changes.snapshot_as_of(*_t(spark, source_dir, "votes", "vote_changes"), as_of)
 
 
-def invalid_changes(spark, source_dir):
+def invalid_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.invalid_changes(*_t(spark, source_dir, "votes", "vote_changes"))
 
 
@@ -211,7 +211,7 @@ def run_invalid_changes(spark: SparkSession, source_dir: str, applied_path: str,
     write_table(good, applied_path, mode="overwrite")
 
 
-def compact_changes(spark, source_dir):
+def compact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.compact_changes(*_t(spark, source_dir, "vote_changes"))
 
 
@@ -220,17 +220,17 @@ def run_compact_changes(spark: SparkSession, source_dir: str, log_path: str) ->
     write_table(compact_changes(spark, source_dir), log_path, mode="overwrite")
 
 
-def orphan_change_rate(spark, source_dir):
+def orphan_change_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.orphan_change_rate(*_t(spark, source_dir, "votes", "vote_changes"))
 
 
-def validity_flips(spark, source_dir):
+def validity_flips(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.validity_flips(*_t(spark, source_dir, "votes", "vote_changes"))
 
 
 # Dashboards ----------------------------------------------------------------
 
-def area_summary(spark, source_dir):
+def area_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.area_summary(*_t(spark, source_dir, "votes", "areas"))
 
 
@@ -240,43 +240,43 @@ def run_area_summary(spark: SparkSession, source_dir: str, summary_path: str) ->
     return spark.read.parquet(summary_path)
 
 
-def invalid_rate_by_area(spark, source_dir):
+def invalid_rate_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.invalid_rate_by_area(*_t(spark, source_dir, "votes"))
 
 
-def turnout_by_area(spark, source_dir):
+def turnout_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.turnout_by_area(*_t(spark, source_dir, "users", "votes", "areas"))
 
 
-def turnout_by_registration_year(spark, source_dir):
+def turnout_by_registration_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.turnout_by_registration_year(*_t(spark, source_dir, "users", "votes"))
 
 
-def votes_per_hour(spark, source_dir):
+def votes_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.votes_per_hour(*_t(spark, source_dir, "votes"))
 
 
-def cumulative_turnout_curve(spark, source_dir):
+def cumulative_turnout_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.cumulative_turnout_curve(*_t(spark, source_dir, "votes"))
 
 
-def vote_distance_km(spark, source_dir):
+def vote_distance_km(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.vote_distance_km(*_t(spark, source_dir, "votes", "users", "areas"))
 
 
-def vote_rate_anomalies(spark, source_dir):
+def vote_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.vote_rate_anomalies(*_t(spark, source_dir, "votes"))
 
 
-def approx_distinct_voters_by_area(spark, source_dir):
+def approx_distinct_voters_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.approx_distinct_voters_by_area(*_t(spark, source_dir, "votes"))
 
 
-def approx_vote_time_quantiles(spark, source_dir):
+def approx_vote_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.approx_vote_time_quantiles(*_t(spark, source_dir, "votes"))
 
 
-def approx_top_candidates(spark, source_dir, k: int = 10):
+def approx_top_candidates(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     return monitoring.approx_top_candidates(*_t(spark, source_dir, "votes"), k=k)
 
 
@@ -293,5 +293,5 @@ def read_partitioned_votes(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path)
 
 
-def partition_votes_by_day(spark, source_dir):
+def partition_votes_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_partition_votes_by_day(spark, source_dir, scratch_path(spark, "votes_by_day", unique=True))
