@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ballotspark import cli
 from ballotspark.operators import tally
 from ballotspark.operators.integrity import check_repeat_outliers
 from ballotspark.plans import audits, night, outliers, results
@@ -128,3 +129,11 @@ def test_replacing_sinks_rerun_to_the_same_table(spark, src, tmp_path):
     for _ in range(2):
         audits.run_area_summary(spark, src, summary)
     assert spark.read.parquet(summary).count() == read_source(spark, src, "areas").count()
+
+
+def test_command_line_runs_a_job(spark, src, tmp_path):
+    out = str(tmp_path / "results")
+    cli.run("results", spark, src, out)
+    assert spark.read.parquet(out).count() == results.election_results(spark, src).count()
+    with pytest.raises(ValueError):
+        cli.run("unknown", spark, src, out)
