@@ -48,9 +48,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source", help="folder holding areas, candidates, users, votes (and vote_changes) as Parquet")
     parser.add_argument("output", help="sink path or folder for the job's output")
     parser.add_argument("--strict", action="store_true", help="ingest: raise when a row breaks a declared rule")
+    parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints when the cluster names none")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
-    spark = SparkSession.builder.appName(f"ballotspark-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"ballotspark-{args.job}")
+    if args.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
+    spark = builder.getOrCreate()
     outcome = run(args.job, spark, args.source, args.output, strict=args.strict)
     outcome.show(truncate=False)
     return 0
