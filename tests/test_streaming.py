@@ -25,7 +25,7 @@ def split(df, folder, name, parts, salt="split"):
         stage = os.path.join(folder, f"stage-{name}-{i:02d}")
         df.where(bucket == i).coalesce(1).write.parquet(stage)
         part = [f for f in os.listdir(stage) if f.endswith(".parquet")][0]
-        path = os.path.join(folder, f"{name}-{i:02d}.parquet")
+        path = os.path.join(folder, f"{name}-{salt}-{i:02d}.parquet")
         shutil.move(os.path.join(stage, part), path)
         paths.append(path)
     return target, paths
@@ -33,7 +33,9 @@ def split(df, folder, name, parts, salt="split"):
 
 def publish(paths, target):
     for p in paths:
-        shutil.move(p, os.path.join(target, os.path.basename(p)))
+        destination = os.path.join(target, os.path.basename(p))
+        assert not os.path.exists(destination), destination
+        shutil.move(p, destination)
 
 
 @pytest.fixture(scope="module")
@@ -161,3 +163,17 @@ def test_area_summary_stream_resumes_with_its_state(spark, source, tmp_path):
     got = sorted(map(tuple, spark.read.parquet(f"{root}/summary").collect()))
     want = sorted(map(tuple, monitoring.area_summary(votes.unionByName(votes.limit(400)), source["areas"]).collect()))
     assert got == want
+
+
+def test_dedupe_stream_remembers_ids_across_restart(spark, source, tmp_path):
+    votes = source["votes"]
+    target, originals = split(votes, str(tmp_path), "votes", 2, salt="first")
+    # Replays of already-seen ballots arrive after the restart.
+    _, replays = split(votes.limit(500), str(tmp_path / "later"), "votes", 2, salt="replay")
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    for files in (originals, replays):
+        publish(files, target)
+        stream = table_stream(spark, str(tmp_path), "votes", max_files_per_trigger=1)
+        run_available(jobs.start_stream_dedupe_votes(stream, sink, ckpt))
+    ids = [r.vote_id for r in spark.read.schema(schemas.VOTES).parquet(sink).collect()]
+    assert len(ids) == len(set(ids)) == votes.where("vote_id is not null").select("vote_id").distinct().count()
