@@ -177,3 +177,26 @@ def test_dedupe_stream_remembers_ids_across_restart(spark, source, tmp_path):
         run_available(jobs.start_stream_dedupe_votes(stream, sink, ckpt))
     ids = [r.vote_id for r in spark.read.schema(schemas.VOTES).parquet(sink).collect()]
     assert len(ids) == len(set(ids)) == votes.where("vote_id is not null").select("vote_id").distinct().count()
+
+
+def test_rates_and_anomaly_streams_resume(spark, source, tmp_path):
+    votes = source["votes"]
+    fit_forest(ballots.model_rows(votes, source["users"])).save(str(tmp_path / "model"))
+    target, paths = split(votes, str(tmp_path), "votes", 4, salt="resume")
+    for chunk in (paths[:2], paths[2:]):
+        publish(chunk, target)
+        stream = table_stream(spark, str(tmp_path), "votes", max_files_per_trigger=1)
+        run_available(jobs.start_stream_vote_rates(stream, str(tmp_path / "flags"), str(tmp_path / "rates-ckpt")))
+        stream = table_stream(spark, str(tmp_path), "votes", max_files_per_trigger=1)
+        run_available(jobs.start_stream_anomalies(stream, source["users"], str(tmp_path / "model"),
+                                                  str(tmp_path / "sink"), str(tmp_path / "anomaly-ckpt")))
+
+    def rounded(rows):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+
+    assert rounded(spark.read.parquet(str(tmp_path / "flags")).collect()) == rounded(
+        monitoring.vote_rate_anomalies(votes).collect())
+    model = IsolationForestModel.load(str(tmp_path / "model"))
+    got = spark.read.parquet(str(tmp_path / "sink")).select(*jobs.STREAM_ANOMALY_COLUMNS).collect()
+    want = jobs.flag_stream(votes, source["users"], model).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
