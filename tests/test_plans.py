@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from ballotspark.plans import audits, results
+from ballotspark.plans import audits, outliers, results
 
 
 def plan_of(df) -> str:
@@ -42,3 +42,9 @@ def test_invalid_report_is_a_single_narrow_stage(spark, sf001):
     report = plan_of(audits.invalid_votes_report(spark, sf001))
     assert "Exchange" not in report
     assert "PushedFilters: [IsNotNull(is_valid), Not(EqualTo(is_valid,true))]" in report
+
+
+def test_forest_scoring_is_arrow_batched(spark, sf0001):
+    plan = plan_of(outliers.iforest_scores(spark, sf0001))
+    assert "ArrowEvalPython" in plan
+    assert "BatchEvalPython" not in plan
