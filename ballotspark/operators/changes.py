@@ -170,7 +170,7 @@ FROM ch GROUP BY 1
 """
 
 
-def validity_flips(votes: DataFrame, changes: DataFrame) -> DataFrame:
+def validity_flips(votes: DataFrame, changes: DataFrame, span: int = 4096) -> DataFrame:
     """Ballots whose validity flag changed through recorded changes.
 
     A ballot's history is its snapshot flag (when all its votes rows agree),
@@ -180,8 +180,9 @@ def validity_flips(votes: DataFrame, changes: DataFrame) -> DataFrame:
     last_lsn is the highest lsn among the ballot's changes.  One row per
     ballot with at least one flip.
 
-    The ordered pass is a window over one ballot's history, which holds the
-    snapshot row and that ballot's change records only.
+    The ordered pass runs in two levels so that no task holds a whole history:
+    flips inside each range of ``span`` consecutive lsn values of a ballot,
+    then flips where one range meets the next, over one row per range.
     """
     ch = distinct_changes(changes).where(F.col("vote_id").isNotNull())
     first_delete = ch.where(F.col("op") == "d").groupBy("vote_id").agg(F.min("lsn").alias("_del"))
@@ -200,14 +201,32 @@ def validity_flips(votes: DataFrame, changes: DataFrame) -> DataFrame:
         .select("vote_id", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("lsn"),
                 F.col("_lo").alias("is_valid"))
     )
-    history = from_changes.unionByName(snapshot).where(F.col("is_valid").isNotNull())
-    order = Window.partitionBy("vote_id").orderBy("_kind", "lsn")
-    stepped = history.withColumn("_prev", F.lag("is_valid").over(order)).withColumn(
-        "_flip", F.col("_prev").isNotNull() & (F.col("_prev") != F.col("is_valid")))
-    per_ballot = stepped.groupBy("vote_id").agg(
-        F.count(F.when(F.col("_flip"), 1)).alias("flips"),
-        F.min(F.struct("_kind", "lsn", "is_valid")).alias("_first"),
-        F.max(F.struct("_kind", "lsn", "is_valid")).alias("_last"),
+    history = from_changes.unionByName(snapshot).where(F.col("is_valid").isNotNull()).withColumn(
+        "_bucket", F.when(F.col("_kind") == 1, F.floor(F.col("lsn") / F.lit(span))))
+    # Level 1: flips inside each (ballot, lsn range); a range holds at most `span` changes.
+    in_bucket = Window.partitionBy("vote_id", "_bucket").orderBy("_kind", "lsn")
+    buckets = (
+        history.withColumn("_prev", F.lag("is_valid").over(in_bucket))
+        .groupBy("vote_id", "_bucket")
+        .agg(
+            F.count(F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("is_valid")), 1)).alias("_inner"),
+            F.min(F.struct("_kind", "lsn", "is_valid")).alias("_first"),
+            F.max(F.struct("_kind", "lsn", "is_valid")).alias("_last"),
+        )
+    )
+    # Level 2: flips where one range ends and the next begins, over the ballot's ranges only
+    # (the snapshot's NULL range sorts first).
+    across = Window.partitionBy("vote_id").orderBy(F.col("_bucket").asc_nulls_first())
+    per_ballot = (
+        buckets.withColumn("_before", F.lag(F.col("_last.is_valid")).over(across))
+        .groupBy("vote_id")
+        .agg(
+            (F.sum("_inner") + F.count(F.when(F.col("_before").isNotNull()
+                                              & (F.col("_before") != F.col("_first.is_valid")), 1)))
+            .cast("long").alias("flips"),
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+        )
     )
     last_lsn = ch.groupBy("vote_id").agg(F.max("lsn").alias("last_lsn"))
     return (

@@ -4,6 +4,7 @@ import datetime as dt
 
 from ballotspark.operators import changes
 from ballotspark.sources import schemas
+from ballotspark.sources.tables import read_source
 
 T0 = dt.datetime(2026, 11, 5, 10, 0)
 
@@ -40,3 +41,11 @@ def test_highest_lsn_wins_whatever_the_arrival(spark):
     assert bad == {3: "unknown_key", 4: "null_key"}
     early = changes.snapshot_as_of(votes, feed, T0 - dt.timedelta(seconds=1))
     assert early.count() == 4
+
+
+def test_validity_flips_do_not_depend_on_range_size(spark, sf001):
+    votes, feed = read_source(spark, sf001, "votes"), read_source(spark, sf001, "vote_changes")
+    whole = sorted(map(tuple, changes.validity_flips(votes, feed).collect()))
+    for span in (1, 3, 1000):
+        assert sorted(map(tuple, changes.validity_flips(votes, feed, span=span).collect())) == whole
+    assert whole
