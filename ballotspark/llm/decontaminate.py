@@ -1,10 +1,9 @@
 """Benchmark decontamination with a distributed positional inverted index.
 
 Benchmark items are cut into phrases of 13 words.  For every phrase the index
-lists the positions of its rarest term in the corpus; shifted by the term's
-offset these are the only places where the phrase can start, and the other
-terms are then intersected at their own offsets.  Everything runs on built-in
-functions.
+lists the positions of its two rarest terms in the corpus; shifted by the
+terms' offsets, the lists meet only where the phrase can start, and the other words
+are then compared there.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -43,61 +42,67 @@ def benchmark_phrases(items: DataFrame, phrase_words: int = PHRASE_WORDS) -> Dat
     )
 
 
+def positional_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Stored postings (doc_id, position, term) of the terms in ``vocabulary`` (term), positions from 0."""
+    # Lower-casing a short word in full is cheap and keeps equal words equal, so it serves to find candidates.
+    tokens = docs.select("doc_id", F.posexplode(_raw_words(F.col("text"))).alias("position", "word"))
+    terms = broadcast_if_small(stored(vocabulary.distinct(), "vocabulary"))
+    return stored(tokens.select("doc_id", "position", F.lower("word").alias("term")).join(terms, "term"), "postings")
+
+
 def find_phrases(docs: DataFrame, phrases: DataFrame, near_share: float = 0.8) -> DataFrame:
     """Places where ``phrases`` (phrase, item_ids) occur in ``docs`` (doc_id, text).
 
     Rows (doc_id, start, length, matched, exact, item_ids), ``start`` counting words from
     1.  ``exact`` rows hold the whole phrase.  The others are proximity
-    matches: the rarest term stands in its place and at least ``near_share`` of all
-    terms stand within the phrase's span.
+    matches: the two rarest terms stand in their places and at least ``near_share``
+    of all terms stand within the phrase's span.
     """
     phrases = stored(phrases.withColumn("phrase_id", F.xxhash64("phrase")), "phrases")
     terms = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "word")).withColumn("term", F.lower("word"))
-    vocabulary = broadcast_if_small(stored(terms.select("term").distinct(), "phrase-terms"))
-    # Lower-casing a short word in full is cheap and keeps equal words equal, so it serves to find candidates.
-    postings = docs.select("doc_id", F.posexplode(_raw_words(F.col("text"))).alias("position", "word")).select(
-        "doc_id", "position", F.lower("word").alias("term")
-    )
-    frequency = stored(postings.select("term").join(vocabulary, "term").groupBy("term").agg(F.count("*").alias("n")), "term-counts")
-    rarest = stored(
+    index = positional_index(docs, terms.select("term"))
+    frequency = index.groupBy("term").agg(F.count("*").alias("n"))
+    ranked = F.array_sort(F.collect_list(F.struct("n", "term", "offset")))
+    rarest = (
         terms.join(frequency, "term", "left")
+        .withColumn("n", F.coalesce("n", F.lit(0)))
         .groupBy("phrase_id")
-        .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "offset")).alias("r"))
-        .where("r.n > 0")
-        .select("phrase_id", "r.term", "r.offset"),
-        "rarest-terms",
+        .agg(F.slice(ranked, 1, 2).alias("rarest"))
+        .where("rarest[0].n > 0")
+        .select("phrase_id", F.size("rarest").alias("lists"), F.explode("rarest").alias("r"))
+        .select("phrase_id", "lists", "r.term", "r.offset")
     )
-    opened = postings.join(broadcast_if_small(stored(rarest.select("term").distinct(), "opened-terms")), "term")
-    lists = stored(opened.groupBy("doc_id", "term").agg(F.collect_list("position").alias("positions")), "postings")
-    wanted = broadcast_if_small(stored(lists.select("doc_id").distinct(), "candidate-documents"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", words(F.col("text")).alias("w"))
-    # One row per listed position carries the words around it, from which every phrase of its term is checked.
-    around = (
-        texts.join(lists, "doc_id")
-        .select("doc_id", "term", F.explode(F.transform("positions", lambda p: F.struct(
-            p.alias("position"),
-            F.slice("w", F.greatest(p - PHRASE_WORDS + 2, F.lit(1)), 2 * PHRASE_WORDS).alias("near"),
-        ))).alias("at"))
-        .select("doc_id", "term", "at.position", "at.near")
+    rarest = broadcast_if_small(stored(rarest, "rarest-terms"))
+    # Lists shifted by their term's offset meet where a phrase may start.
+    starts = (
+        index.join(rarest, "term")
+        .groupBy("doc_id", "phrase_id", (F.col("position") - F.col("offset") + 1).alias("start"))
+        .agg(F.count("*").alias("met"), F.first("lists").alias("lists"))
+        .where("met >= lists and start >= 1")
     )
-    known = broadcast_if_small(stored(rarest.join(phrases, "phrase_id").select("term", "offset", "phrase", "item_ids"), "opened-phrases"), 50_000)
-    start = F.col("position") - F.col("offset") + 1
-    here = F.slice("near", start - F.greatest(F.col("position") - PHRASE_WORDS + 2, F.lit(1)) + 1, F.size("phrase"))
+    candidates = stored(starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrase_id")).alias("starts")), "candidates")
+    wanted = broadcast_if_small(stored(candidates.select("doc_id"), "candidate-documents"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").join(candidates, "doc_id")
+    longest = phrases.agg(F.max(F.size("phrase"))).first()[0] or 1
+    known = broadcast_if_small(phrases.select("phrase_id", "phrase", "item_ids"), 50_000)
+    near = lambda c: F.struct(c["start"].alias("start"), c["phrase_id"].alias("phrase_id"), F.slice("w", c["start"], longest).alias("here"))
     matches = (
-        around.join(known, "term")
-        .where(start >= 1)
-        .select("doc_id", start.alias("start"), F.size("phrase").alias("length"), "phrase", here.alias("here"), "item_ids")
+        texts.select("doc_id", "starts", words(F.col("text")).alias("w"))
+        .select("doc_id", F.explode(F.transform("starts", near)).alias("at"))
+        .select("doc_id", "at.*")
+        .join(known, "phrase_id")
+        .withColumn("here", F.slice("here", 1, F.size("phrase")))
         .withColumn("exact", F.col("here") == F.col("phrase"))
         .withColumn("matched", F.when(F.col("exact"), F.size("phrase")).otherwise(F.size(F.array_intersect("here", "phrase"))))
     )
-    return matches.where((F.col("exact")) | (F.col("matched") >= near_share * F.size(F.array_distinct("phrase")))).select(
-        "doc_id", "start", "length", "matched", "exact", "item_ids"
+    return matches.where(F.col("exact") | (F.col("matched") >= near_share * F.size(F.array_distinct("phrase")))).select(
+        "doc_id", "start", F.size("phrase").alias("length"), "matched", "exact", "item_ids"
     )
 
 
 def _covered(spans: Column) -> Column:
     """Number of positions in the union of an array of (start, length) structs."""
-    step = lambda acc, s: F.struct(
+    step = lambda acc, s: F.struct(
         (acc["n"] + F.greatest(s["start"] + s["length"] - F.greatest(acc["upto"], s["start"]), F.lit(0))).alias("n"),
         F.greatest(acc["upto"], s["start"] + s["length"]).alias("upto"),
     )
@@ -113,7 +118,7 @@ def contamination(docs: DataFrame, items: DataFrame, phrase_words: int = PHRASE_
     a proximity match).  NULL texts have no words; NULL and empty items match nothing.
     """
     found = find_phrases(docs, benchmark_phrases(items, phrase_words))
-    ids = lambda rows: F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(rows, F.col("item_ids"))))).cast("array<string>"))
+    ids = lambda rows: F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(rows, F.col("item_ids"))))).cast("array<string>"))
     hits = found.groupBy("doc_id").agg(
         _covered(F.collect_set(F.when(F.col("exact"), F.struct("start", "length")))).alias("n_hit"),
         ids(F.col("exact")).alias("items"),
