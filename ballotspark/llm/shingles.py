@@ -19,10 +19,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _tables():
-    """White space marks, and a random value per byte with A-Z equal to a-z."""
+def _tables(letters_only: bool):
+    """Marks of the bytes between words, and a random value per byte with A-Z equal to a-z."""
     space = np.zeros(256, bool)
     space[[0x20, *range(0x09, 0x0E)]] = True
+    if letters_only:
+        space[[c for c in range(128) if not chr(c).isalnum()]] = True
     codes = np.arange(256)
     codes[65:91] += 32
     return space, mix(codes.astype(np.uint64) + np.uint64(1))
@@ -41,10 +43,10 @@ def _powers_for(size: int):
     return _powers(max(1 << 14, 1 << (size - 1).bit_length()))
 
 
-def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: bytes, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, start and end bytes of the white-space separated words of UTF-8 ``data``,
-    A-Z taken as a-z.  Long texts are worked through in blocks that end between words."""
-    space, values = _tables()
+    A-Z taken as a-z.  With ``letters_only``, ASCII punctuation separates words too.  Long texts are worked through in blocks that end between words."""
+    space, values = _tables(letters_only)
     raw = np.frombuffer(data, np.uint8)
     parts, at = [], 0
     while at < len(raw):
