@@ -21,8 +21,8 @@ from ballotspark.llm.common import broadcast_if_small, connected_components, rea
 from ballotspark.llm.shingles import SHINGLE_WORDS, mix, shingle_set
 
 SIMILARITY_PERCENT = 80
-#: Documents whose shingles decide which tokens count as frequent, and how many such tokens are kept.
-FREQUENCY_SAMPLE = 10_000
+#: Share of the documents whose shingles decide which tokens count as frequent, and how many such tokens are kept.
+FREQUENCY_SHARE = 1 / 16
 FREQUENT_TOKENS = 1_000_000
 HUB_KEYS = 4
 
@@ -38,7 +38,7 @@ def _texts(batch: pa.RecordBatch, name: str = "text") -> list[bytes | None]:
 
 
 def _frequent_tokens(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles met in several documents of a bounded sample, sorted, and how often.  They only
+    """Shingles met in several documents of a sample, sorted, and how often.  They only
     decide which tokens the matrix looks at first, never which documents are linked."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,8 +46,7 @@ def _frequent_tokens(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, n
             sets = [shingle_set(t, shingle_words) for t in _texts(batch)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64))], ["token"])
 
-    share = min(1.0, FREQUENCY_SAMPLE / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("text")
+    sample = docs.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) < int(FREQUENCY_SHARE * (1 << 30))).select("text")
     counts = sample.mapInArrow(tokens, "token long").groupBy("token").count().where("count > 1")
     frequent = counts.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).toPandas()
     tokens = frequent["token"].to_numpy(np.int64).view(np.uint64)
@@ -123,21 +122,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     twins = described.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("b"))
     copies = stored(described.select("digest", "n_shingles", F.col("doc_id").alias("a")).join(twins, "digest").select("a", "b", "n_shingles"), "copies")
     # One document stands for all with the same set.
-    alone = copies.where("a = b").select(F.col("a").alias("doc_id"))
-    keyed = described.join(alone, "doc_id").select("doc_id", F.explode("hubs").alias("key"))
+    alone = copies.where("a = b").select(F.col("a").alias("doc_id"), "n_shingles")
+    keyed = described.select("doc_id", "hubs").join(alone, "doc_id").select("doc_id", F.explode("hubs").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").drop("last")
     around = keyed.join(hubs, "key").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
     links = stored(similar_pairs(stored(around, "hub-pairs"), docs, shingle_words, percent), "hub-links")
     groups = connected_components(links)
 
     # The token-group matrix, kept where a token is in the union of several groups.
-    members = (
-        described.join(alone, "doc_id")
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group"), F.posexplode("tokens").alias("place", "token"))
-    )
+    grouped = alone.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = broadcast_if_small(stored(grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")), "groups"))
+    members = described.select("doc_id", "tokens").join(grouped, "doc_id").select("doc_id", "group", F.posexplode("tokens").alias("place", "token"))
     matrix = members.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
-    open_tokens = stored(members.join(matrix, "token"), "token-groups")
+    open_tokens = stored(members.drop("group").join(matrix, "token"), "token-groups").join(grouped, "doc_id")
     other = open_tokens.select("token", F.col("doc_id").alias("b"), F.col("group").alias("group_b"), F.col("n_shingles").alias("n_b"), F.col("place").alias("place_b"))
     # What follows the first shared token in both sets bounds their overlap.
     most = F.least(F.col("n_shingles") - F.col("place"), F.col("n_b") - F.col("place_b"))
