@@ -22,7 +22,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_PART = "0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+_PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Tokens with at least six letters or digits, one of them a digit, may be identifiers.
 CANDIDATE = r"(?<![A-Za-z0-9@_-])(?=[A-Za-z@_-]*+[0-9])[A-Za-z0-9@_-]{6,}+"
 CONTEXT_CHARS = 40
