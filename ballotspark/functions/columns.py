@@ -15,7 +15,7 @@ _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600 * _MICROS_PER_SECOND
 
 # A lower-case UUID: 36 characters of hexadecimal in 8-4-4-4-12 groups.
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def epoch_start() -> Column:
@@ -90,7 +90,11 @@ def uniform_int(seed: int, tag: str, n, *keys) -> Column:
 
 
 def seeded_uuid(seed: int, tag: str, *keys) -> Column:
-    """A version-4 UUID string derived from two independent 64-bit hashes."""
+    """A version-4 UUID string derived from two independent 64-bit hashes.
+
+    The hash passes over NULLs, so each key goes with a mark that tells whether it is one.
+    """
+    keys = [part for k in keys for part in (_col(k), _col(k).isNull())]
     hi = F.lpad(F.hex(_hash(seed, tag + "/hi", keys)), 16, "0")
     lo = F.lpad(F.hex(_hash(seed, tag + "/lo", keys)), 16, "0")
     hex32 = F.lower(F.concat(hi, lo))

@@ -41,7 +41,7 @@ def invalid_votes_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_invalid_votes_report(spark: SparkSession, source_dir: str, sink_path: str) -> DataFrame:
     """Append the invalid-ballot report to the analyzed_anomalies table; report and raise failures."""
     try:
-        report = conform(invalid_votes_report(spark, source_dir), schemas.ANALYZED_ANOMALIES)
+        report = cut_lineage(conform(invalid_votes_report(spark, source_dir), schemas.ANALYZED_ANOMALIES))
         write_table(report, sink_path, mode="append")
         log.info("invalid-ballot report appended to %s", sink_path)
         return report

@@ -70,7 +70,7 @@ def run_detect_vote_outliers(spark: SparkSession, source_dir: str, model_path: s
         feats = features(spark, source_dir)
         model = fit_forest(feats)
         model.save(model_path)
-        flagged = flagged_outliers(model, feats)
+        flagged = cut_lineage(flagged_outliers(model, feats))
         write_table(flagged, sink_path, mode="append")
         log.info("outlier model saved to %s; flagged ballots appended to %s", model_path, sink_path)
         return flagged

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
@@ -114,12 +115,18 @@ def _committed(spark: SparkSession, root: str) -> int | None:
     return row[0]
 
 
+def _deltas(spark: SparkSession, root: str, last: int) -> DataFrame:
+    """Recorded changes up to micro-batch ``last``; there may be none yet."""
+    schema = T.StructType([*schemas.VOTE_CHANGES.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{root}/deltas").where(F.col("batch_id") <= F.lit(last))
+
+
 def latest_state(spark: SparkSession, root: str) -> DataFrame | None:
     """Latest change per ballot over all committed micro-batches (highest lsn wins)."""
     last = _committed(spark, root)
     if last is None:
         return None
-    deltas = spark.read.parquet(f"{root}/deltas").where(F.col("batch_id") <= F.lit(last))
+    deltas = _deltas(spark, root, last)
     cols = [f.name for f in schemas.VOTE_CHANGES.fields]
     return changes.latest_changes(deltas.select(*cols))
 
@@ -146,7 +153,7 @@ def start_stream_apply_changes(changes_stream: DataFrame, root: str, checkpoint:
         (latest.select(*cols).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/deltas"))
         if snapshot is not None:
-            deltas = spark.read.parquet(f"{root}/deltas").where(F.col("batch_id") <= F.lit(batch_id))
+            deltas = _deltas(spark, root, batch_id)
             state = changes.latest_changes(deltas.select(*cols))
             changes.merge_latest(snapshot, state).write.mode("overwrite").parquet(f"{root}/current/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/commits")
