@@ -3,13 +3,14 @@
 Two lines within ``edits`` edits share at least one of ``edits`` + 1 segments
 unchanged, shifted by no more than the edits around it.  Lines are therefore indexed by
 their segments and looked up by the substrings that can be such a segment in a
-line of equal or slightly smaller length; what meets is verified with a banded
-bit-parallel edit distance.  Everything runs on built-in functions.
+line of equal or slightly smaller length.  Lines that meet are cut once more, into small
+parts, and what still agrees is verified with a banded bit-parallel edit distance.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations, pairwise, product
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,46 +93,83 @@ def _most_pieces_meet(a: Column, b: Column, edits: int) -> Column:
     return reduce(add, meet) >= pieces - edits
 
 
-def line_signatures(line: Column, edits: int) -> Column:
-    """Hashes of which two lines within ``edits`` edits share at least one.
+def _shared_parts(edits: int, parts: int) -> list[list[int]]:
+    """What two lines within ``edits`` edits can share when one is cut into ``parts`` equal parts.
 
-    They are the line's own segments, and the substrings that can be a segment
-    in a line of the same length or up to ``edits`` characters shorter.
+    At most ``edits`` parts hold an edit; the others are unchanged, but shifted by the edits
+    before them.  Each entry is how many characters longer the other line is,
+    then (first part, end part, shift) for every unbroken run of unchanged parts.
     """
-    size = F.length(line)
-    found = []
-    for shorter in range(edits + 1):
-        for segment in range(edits + 1):
-            start = F.floor((size - shorter) * segment / (edits + 1)).cast("int")
-            end = F.floor((size - shorter) * (segment + 1) / (edits + 1)).cast("int")
-            # Edits before the segment shift it, and so do those after it, seen from the line's end.
-            low, high = max(-segment, shorter - (edits - segment)), min(segment, shorter + edits - segment)
-            for shift in range(low, high + 1):
-                found.append(F.xxhash64(size - shorter, F.lit(segment), F.substring(line, start + shift + 1, end - start)))
-    return F.array(*found)
+    found = set()
+    for longer in range(edits + 1):
+        for edited in combinations(range(parts), edits):
+            edges = [-1, *edited, parts]
+            runs = [(low + 1, high) for low, high in pairwise(edges) if low + 1 < high]
+            for shifts in product(range(-edits, edits + 1), repeat=len(runs)):
+                moves = sum(abs(to - at) for at, to in pairwise([0, *shifts, longer]))
+                fixed = (runs[0][0] > 0 or shifts[0] == 0) and (runs[-1][1] < parts or shifts[-1] == longer)
+                if moves <= edits and fixed:
+                    shared = [value for run, shift in zip(runs, shifts) for value in (*run, shift)]
+                    found.add((longer, *shared, *[0] * (3 * (edits + 1) - len(shared))))
+    return [list(entry) for entry in sorted(found)]
+
+
+def line_signatures(line: Column, edits: int, parts: int | None = None) -> Column:
+    """Hashes of which two lines within ``edits`` edits have at least one in common.
+
+    Lines are cut into ``parts`` parts, by default one more than there are edits, and each hash
+    covers the parts that stay when ``edits`` of them are left out.  They are taken
+    from the line itself, and from where these parts of a line of the same or a
+    slightly smaller length can stand in it.
+    """
+    count = parts or edits + 1
+
+    def signature(shared: Column | list[int]) -> Column:
+        size = F.length(line) - shared[0]
+        place = lambda part: F.floor(size * part / count).cast("int")
+        hashed = [size]
+        for at in range(1, 3 * (edits + 1), 3):
+            first, end, shift = shared[at], shared[at + 1], shared[at + 2]
+            if isinstance(shared, Column) or first < end:
+                hashed += [F.lit(first), F.substring(line, place(first) + shift + 1, place(end) - place(first))]
+        return F.xxhash64(*hashed)
+
+    entries = _shared_parts(edits, count)
+    # A few hashes are compiled into the stage; hundreds would be too much code for that.
+    return F.array(*map(signature, entries)) if parts is None else F.transform(F.lit(entries), signature)
+
+
+def _fine_parts(edits: int) -> int:
+    """Parts for the second look: 64 for one edit, fewer for more edits, whose choices multiply."""
+    return edits + max(1, 63 // max(1, edits) ** 2)
 
 
 def similar_lines(signed: DataFrame, lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Pairs (a, b) of keys whose lines are at most ``edits`` edits apart.
 
-    ``signed`` has rows (key, signature) and ``lines`` rows (key, line).  The pairs connect
-    all lines that are linked, without naming every link: where many lines share a
-    segment, each is compared with the first, and then only lines of different classes with each other.
+    ``signed`` has rows (key, signature) and ``lines`` rows (key, line).  Lines that share a
+    signature are cut again, into many small parts, and only those that still agree in all but
+    ``edits`` of these are compared; so variants of one long line, which share a
+    half but differ in the rest, do not all meet.  The pairs connect all lines that
+    are linked, without naming every link: each line is compared with the first of its
+    group, and then only lines of different classes with each other.
     """
-    hubs = signed.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last").drop("last")
-    meeting = stored(signed.join(hubs, "signature").distinct(), "line-signatures")
-    around = _verified(meeting.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), lines, edits)
+    shared = signed.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last").select("signature")
+    met = broadcast_if_small(stored(signed.join(shared, "signature").select("key").distinct(), "met-lines"))
+    texts = stored(lines.join(met, "key").groupBy("key").agg(F.min("line").alias("line")), "line-texts")
+    fine = stored(texts.select("key", F.explode(line_signatures(F.col("line"), edits, _fine_parts(edits))).alias("signature")), "fine-signatures")
+    hubs = fine.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last").drop("last")
+    meeting = stored(fine.join(hubs, "signature").distinct(), "line-signatures")
+    around = _verified(meeting.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), texts, edits)
     classes = connected_components(around).withColumnRenamed("node", "key")
     classed = meeting.join(classes, "key", "left").select("signature", F.col("key").alias("a"), F.coalesce("component", "key").alias("class_a"))
     other = classed.toDF("signature", "b", "class_b")
     rest = classed.join(other, "signature").where("class_a < class_b").select("a", "b").distinct()
-    return around.union(_verified(rest, lines, edits))
+    return around.union(_verified(rest, texts, edits))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     pairs = stored(pairs, "line-pairs")
-    wanted = broadcast_if_small(stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared-lines"))
-    texts = stored(lines.join(wanted, "key").groupBy("key").agg(F.min("line").alias("line")), "line-texts")
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a").join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
     # Comparing takes far longer than reading, so the pairs are dealt out by number and not by size.
     both = both.repartition(1 + pairs.count() // PAIRS_A_TASK, "a", "b")

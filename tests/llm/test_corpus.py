@@ -137,6 +137,29 @@ def test_banded_distance_equals_levenshtein(spark, edits):
     assert df.where(line_duplicates.edit_distance_within(df.a, df.b, edits) != (line_duplicates.F.levenshtein("a", "b") <= edits)).count() == 0
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_close_lines_share_a_signature(spark, edits):
+    draw, rows = random.Random(edits), []
+    for size in [3, 12, 40, 63, 64, 65, 200] * 20:
+        line = other = "".join(draw.choice("abcdé") for _ in range(size))
+        for _ in range(edits):
+            at = draw.randrange(len(other) + 1)
+            other = other[:at] + draw.choice(["", "x"]) + other[at + draw.randint(0, 1) :]
+        rows.append((line, other))
+    df = spark.createDataFrame(rows, "a string, b string").where(line_duplicates.F.levenshtein("a", "b") <= edits)
+    for parts in (None, line_duplicates._fine_parts(edits)):
+        one, two = (line_duplicates.line_signatures(df[c], edits, parts) for c in "ab")
+        assert df.where(~line_duplicates.F.arrays_overlap(one, two)).count() == 0
+
+
+def test_variants_of_a_line_link_only_within_the_edits(spark):
+    words = prose(8, 30)
+    lines = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(30)]
+    lines += [lines[4] + "s", lines[9][1:]]
+    found = by_id(line_duplicates.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")))
+    assert {i for i, row in found.items() if row.n_dropped} == {30, 31}
+
+
 def test_first_line_stays_and_near_copies_go(spark):
     line = " ".join(prose(7, 20))
     rows = [(1, f"{line}\nhead"), (2, f"head\n{line[:30]}#{line[31:]}\n{line[:-1]}"), (3, line[:20] + "####" + line[24:]), (4, None), (5, "")]
