@@ -193,7 +193,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MI
         .withColumn("key", F.xxhash64("line"))
     )
     places = stored(lines.select("doc_id", "place", "key", line_signatures(F.col("line"), edits).alias("signatures")), "line-places")
-    signed = places.select("key", F.explode("signatures").alias("signature"))
+    # A line that stands in many documents is looked up once.
+    signed = places.select("key", "signatures").distinct().select("key", F.explode("signatures").alias("signature"))
     classes = broadcast_if_small(connected_components(similar_lines(signed, lines.select("key", "line"), edits)).withColumnRenamed("node", "key"))
     classed = places.join(classes, "key", "left").select("doc_id", "place", F.coalesce("component", "key").alias("class"))
     firsts = classed.groupBy("class").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").select("class", "first")
