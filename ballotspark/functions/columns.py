@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600 * _MICROS_PER_SECOND
 
-# A lower-case UUID: 36 characters of hexadecimal in 8-4-4-4-12 groups.
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+# A lower-case UUID: 36 characters of hexadecimal in 8-4-4-4-12 groups, and no line feed after them.
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![\s\S])"
 
 
 def epoch_start() -> Column:

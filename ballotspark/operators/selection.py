@@ -1,79 +1,65 @@
 """Exact order statistics without sorting or collecting the data.
 
 ``values_at_ranks`` finds the values at given ascending ranks of a (possibly
-weighted) numeric column.  Each round either collects the few distinct values
-left in the bracket or builds a fixed-size histogram of it with one
-aggregation and narrows the bracket to the buckets that hold the ranks.  Only
-bucket summaries and, at the end, at most ``collect_limit`` distinct values
-reach the driver, however large the input is.
+weighted) numeric column.  Each round builds a histogram of a fixed number of
+buckets with one aggregation and goes on with the bucket that holds the rank,
+so only bucket summaries reach the driver, however large the input is.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def values_at_ranks(
-    df: DataFrame,
-    value_col: str,
-    ranks: list[int],
-    weight_col: str | None = None,
-    buckets: int = 4096,
-    collect_limit: int = 200_000,
+    df: DataFrame, value_col: str, ranks: list[int], weight_col: str | None = None, buckets: int = 4096
 ) -> list[float]:
     """Values at the given 0-based ascending ranks (each row counts ``weight_col`` times)."""
     weight = F.col(weight_col) if weight_col else F.lit(1)
     base = df.select(F.col(value_col).cast("double").alias("v"), weight.cast("long").alias("w")).where(
         F.col("v").isNotNull()
     )
+    ranks = [int(r) for r in ranks]
+    whole = base.agg(F.sum("w").alias("w"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    for r in ranks:
+        if not 0 <= r < (whole["w"] or 0):
+            raise ValueError(f"rank {r} outside 0..{(whole['w'] or 0) - 1}")
     found: dict[int, float] = {}
-    for r in sorted(set(int(r) for r in ranks)):
-        if r not in found:
-            found.update(_resolve(base, r, buckets, collect_limit))
-    return [found[int(r)] for r in ranks]
+    for r in ranks:
+        below, bracket = _settle(found, ranks, 0, [whole], r)
+        while r not in found:
+            below, bracket = _settle(found, ranks, below, _histogram(base, bracket["lo"], bracket["hi"], buckets), r)
+    return [found[r] for r in ranks]
 
 
-def _resolve(base: DataFrame, rank: int, buckets: int, collect_limit: int) -> dict[int, float]:
-    """Value at ``rank``; also returns the other ranks settled by the final collect.
+def _histogram(base: DataFrame, lo: float, hi: float, buckets: int) -> list:
+    """Weight, least and greatest value of each non-empty bucket between ``lo`` and ``hi``, in order.
 
-    Each histogram round keeps the single bucket holding ``rank``; a bucket
-    is strictly narrower than the bracket, so the bracket shrinks every round.
+    The two ends always fall into different buckets, so every bucket is narrower than the bracket.
     """
-    lo = hi = None
-    below = 0
-    while True:
-        scope = base if lo is None else base.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        stats = scope.agg(
-            F.count(F.lit(1)).alias("d"), F.sum("w").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
-        ).first()
-        if lo is None and not (stats["d"] and 0 <= rank < stats["n"]):
-            raise ValueError(f"rank {rank} outside 0..{(stats['n'] or 0) - 1}")
-        if stats["lo"] == stats["hi"]:
-            return {r: stats["lo"] for r in range(below, below + stats["n"])} if stats["n"] <= collect_limit \
-                else {rank: stats["lo"]}
-        if stats["d"] <= collect_limit:
-            table = scope.groupBy("v").agg(F.sum("w").alias("w")).orderBy("v").toArrow()
-            v = table.column("v").to_numpy()
-            ends = below + np.cumsum(table.column("w").to_numpy())
-            wanted = range(max(below, rank - 1), min(int(ends[-1]), rank + 2))
-            return {r: float(v[np.searchsorted(ends, r, side="right")]) for r in wanted}
-        lo_v, hi_v = stats["lo"], stats["hi"]
-        width = (hi_v - lo_v) / buckets
-        bucket = F.least(F.floor((F.col("v") - F.lit(lo_v)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-        hist = (
-            scope.groupBy(bucket.alias("b"))
-            .agg(F.sum("w").alias("w"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .orderBy("b")
-            .collect()
-        )
-        seen = below
-        for row in hist:
-            if rank < seen + row["w"]:
-                lo, hi, below = row["lo"], row["hi"], seen
-                break
-            seen += row["w"]
+    # Halved before subtracting, so that the widest bracket does not overflow.
+    share = (F.col("v") / 2 - F.lit(lo / 2)) / F.lit(hi / 2 - lo / 2)
+    bucket = F.when(F.col("v") == F.lit(hi), buckets - 1).otherwise(F.least(F.floor(share * (buckets - 1)), F.lit(buckets - 2)))
+    scope = base.where(F.col("v").between(lo, hi))
+    summary = scope.groupBy(bucket.alias("b")).agg(F.sum("w").alias("w"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    return sorted(summary.collect(), key=lambda row: row["b"])
+
+
+def _settle(found: dict[int, float], ranks: list[int], below: int, rows: list, rank: int) -> tuple:
+    """Note the values of all ``ranks`` that ``rows`` decide; return the row that holds ``rank`` and the weight below it."""
+    holder = None
+    for row in rows:
+        end = below + row["w"]
+        for r in ranks:
+            if r == below or (below <= r < end and row["lo"] == row["hi"]):
+                found[r] = row["lo"]
+            elif r == end - 1:
+                found[r] = row["hi"]
+        if below <= rank < end:
+            holder = below, row
+        below = end
+    return holder
 
 
 def interpolated_quantile(df: DataFrame, value_col: str, q: float, weight_col: str | None = None) -> tuple[float, int]:
@@ -88,75 +74,3 @@ def interpolated_quantile(df: DataFrame, value_col: str, q: float, weight_col: s
     v0, v1 = values_at_ranks(df, value_col, [r0, r1], weight_col)
     frac = pos - r0
     return (v0 + (v1 - v0) * frac if frac else v0), n
-
-
-# Largest number of rows a top-k may merge in one task (k rows from each input partition).
-TOPK_MERGE_BUDGET = 2_000_000
-
-
-def _fits_topk(df: DataFrame, k: int) -> bool:
-    """Whether merging k rows from each task stays within budget.
-
-    The task count is taken from the session (shuffle partitions and default
-    parallelism) rather than from the plan, which would have to run its
-    shuffle stages to report partition counts under adaptive execution.
-    """
-    spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return k * tasks <= TOPK_MERGE_BUDGET
-
-
-def string_order_proxy(c) -> "F.Column":
-    """A double that never decreases as the string increases in binary (code point) order:
-    the first 52 bits of its UTF-8 bytes, zero-padded."""
-    col = F.col(c) if isinstance(c, str) else c
-    hex13 = F.rpad(F.substring(F.hex(F.encode(col, "UTF-8")), 1, 13), 13, "0")
-    return F.conv(hex13, 16, 10).cast("double")
-
-
-def kth_smallest_pair(df: DataFrame, k: int, value_col: str, tie_col: str):
-    """The k-th smallest (value, tie) pair, 1-based; rows are distinct in ``tie_col``.
-
-    When k rows per partition can be merged cheaply this is Spark's top-k;
-    otherwise the k-th value is found by histogram narrowing and ties among
-    rows sharing it are broken by ``tie_col``.
-    """
-    if k <= 0:
-        raise ValueError("k must be positive")
-    if _fits_topk(df, k):
-        last = df.orderBy(value_col, tie_col).limit(k).agg(F.max(F.struct(value_col, tie_col)).alias("m")).first()["m"]
-        return last[0], last[1]
-    (kth,) = values_at_ranks(df, value_col, [k - 1])
-    below = df.where(F.col(value_col) < F.lit(kth)).count()
-    tie = (
-        df.where(F.col(value_col) == F.lit(kth)).orderBy(tie_col).limit(k - below)
-        .agg(F.max(tie_col).alias("t")).first()["t"]
-    )
-    return kth, tie
-
-
-def smallest_k_mask(k: int, value_col: str, tie_col: str, pair) -> "F.Column":
-    """Predicate selecting exactly the k rows up to and including ``pair``."""
-    value, tie = pair
-    return (F.col(value_col) < F.lit(value)) | ((F.col(value_col) == F.lit(value)) & (F.col(tie_col) <= F.lit(tie)))
-
-
-def smallest_by_key(df: DataFrame, k: int, key_col: str) -> DataFrame:
-    """The k rows with the smallest distinct string ``key_col`` (binary order), or all rows.
-
-    Small merges use Spark's top-k.  Otherwise an order-preserving numeric
-    prefix of the key is ranked by histogram narrowing; rows whose prefix is
-    below the k-th prefix are taken, and only rows sharing the k-th prefix are
-    sorted on the full key to fill the remaining places.
-    """
-    if _fits_topk(df, k):
-        return df.orderBy(key_col).limit(int(k))
-    keyed = df.withColumn("_proxy", string_order_proxy(key_col))
-    n = keyed.count()
-    if k >= n:
-        return df
-    (cut,) = values_at_ranks(keyed, "_proxy", [k - 1])
-    below = keyed.where(F.col("_proxy") < F.lit(cut))
-    rest = k - below.count()
-    boundary = keyed.where(F.col("_proxy") == F.lit(cut)).orderBy(key_col).limit(rest)
-    return below.unionByName(boundary).drop("_proxy")

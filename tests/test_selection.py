@@ -1,12 +1,11 @@
-"""Exact rank selection against NumPy, including the histogram path."""
+"""Exact rank selection against NumPy, through few and many histogram rounds."""
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ballotspark.operators import selection
-from ballotspark.operators.selection import interpolated_quantile, kth_smallest_pair, values_at_ranks
+from ballotspark.operators.selection import interpolated_quantile, values_at_ranks
 
 
 @pytest.fixture(scope="module")
@@ -18,20 +17,20 @@ def values(spark):
     return df, v, w
 
 
-@pytest.mark.parametrize("limit,buckets", [(20_000, 4096), (50, 8)])
-def test_unweighted_ranks(values, limit, buckets):
+@pytest.mark.parametrize("buckets", [4096, 8])
+def test_unweighted_ranks(values, buckets):
     df, v, _ = values
     ranks = [0, 1, 17, 499, 2000, len(v) - 1]
-    got = values_at_ranks(df, "v", ranks, buckets=buckets, collect_limit=limit)
+    got = values_at_ranks(df, "v", ranks, buckets=buckets)
     assert got == list(np.sort(v)[ranks])
 
 
-@pytest.mark.parametrize("limit,buckets", [(20_000, 4096), (50, 8)])
-def test_weighted_ranks(values, limit, buckets):
+@pytest.mark.parametrize("buckets", [4096, 8])
+def test_weighted_ranks(values, buckets):
     df, v, w = values
     expanded = np.sort(np.repeat(v, w))
     ranks = [0, 5, 333, len(expanded) // 2, len(expanded) - 1]
-    assert values_at_ranks(df, "v", ranks, "w", buckets=buckets, collect_limit=limit) == list(expanded[ranks])
+    assert values_at_ranks(df, "v", ranks, "w", buckets=buckets) == list(expanded[ranks])
 
 
 def test_interpolated_quantile(values):
@@ -47,24 +46,6 @@ def test_out_of_range_rank(values):
         values_at_ranks(df, "v", [len(v)])
 
 
-def test_kth_pair_large_path_matches_topk(spark, monkeypatch):
-    df = spark.range(5000).selectExpr("cast(id as string) as k", "cast((id * 7919) % 1000 as double) as u")
-    small = kth_smallest_pair(df, 1234, "u", "k")
-    monkeypatch.setattr(selection, "TOPK_MERGE_BUDGET", 10)
-    large = kth_smallest_pair(df, 1234, "u", "k")
-    assert small == large
-
-
-def test_smallest_by_key_large_path(spark, monkeypatch):
-    # Keys share long prefixes and include accents, empty and padded strings.
-    keys = [f"voter-{i:05d}" for i in range(3000)] + ["", " x", "é", "voter-0", "Voter-1", "voter-00001a"]
-    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "user_id string, area_id long").repartition(7)
-    monkeypatch.setattr(selection, "TOPK_MERGE_BUDGET", 10)
-    for k in (1, 17, 1500, len(keys)):
-        got = sorted(r.user_id for r in selection.smallest_by_key(df, k, "user_id").collect())
-        assert got == sorted(keys, key=lambda s: s.encode("utf-8"))[:k]
-
-
 @settings(max_examples=12, deadline=None)
 @given(
     values=st.lists(st.sampled_from([-3.5, -1.0, 0.0, 0.0, 2.25, 1e-300, 7.0, 1e12]) | st.floats(-1e6, 1e6),
@@ -76,5 +57,5 @@ def test_ranks_match_numpy_for_any_values(spark, values, data):
     df = spark.createDataFrame([(float(v), int(w)) for v, w in zip(values, weights)], "v double, w long")
     expanded = np.sort(np.repeat(np.array(values, dtype=float), weights))
     rank = data.draw(st.integers(0, len(expanded) - 1))
-    got = values_at_ranks(df, "v", [rank], "w", buckets=4, collect_limit=3)
+    got = values_at_ranks(df, "v", [rank], "w", buckets=4)
     assert got == [expanded[rank]]
