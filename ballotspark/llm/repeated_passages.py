@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotspark.llm.common import read_table, stored
+from ballotspark.llm.common import broadcast_if_small, read_table, stored
 from ballotspark.llm.shingles import mix
 
 WINDOW_BYTES = 400
@@ -114,6 +114,8 @@ def _sorted_out(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     blocks = stored(blocks, "digits")
     cores = blocks.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # Stored first, so that the join can split a digit that a large share of all runs has.
+    cores = broadcast_if_small(stored(cores, "repeated-digits"))
     equal = stored(blocks.join(cores, "core"), "equal-digits")
     one = F.min(F.struct("doc_id", "at", "low", "high")).alias("one")
     hulls = stored(equal.groupBy("core", "hull").agg(F.count("*").alias("n"), one), "distinct-runs")
