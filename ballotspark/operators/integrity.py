@@ -98,10 +98,21 @@ REFERENCES = [
 ]
 
 
-def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+# The same for the tables that jobs write.
+OUTPUT_REFERENCES = [
+    ("detected_anomalies.vote_id->votes", "detected_anomalies", "vote_id", "votes", "vote_id"),
+    ("analyzed_anomalies.vote_id->votes", "analyzed_anomalies", "vote_id", "votes", "vote_id"),
+    ("analyzed_anomalies.candidate_id->candidates", "analyzed_anomalies", "candidate_id", "candidates", "candidate_id"),
+    ("analyzed_anomalies.area_id->areas", "analyzed_anomalies", "area_id", "areas", "area_id"),
+    ("results.candidate_id->candidates", "results", "candidate_id", "candidates", "candidate_id"),
+    ("results.area_id->areas", "results", "area_id", "areas", "area_id"),
+]
+
+
+def check_foreign_keys(tables: dict[str, DataFrame], references=tuple(REFERENCES)) -> DataFrame:
     """One row per reference and non-NULL child value that matches no parent key."""
     frames = []
-    for label, child, column, parent, key in REFERENCES:
+    for label, child, column, parent, key in references:
         counts = (
             tables[child].where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("child_rows"))

@@ -117,7 +117,10 @@ def duplicate_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    return integrity.conform_schema(_tables(spark, source_dir, (*SOURCE_TABLES, "vote_changes")))
+    """Values that break the declared types; coordinates are read in the file's own type, which may be wider."""
+    tables = _tables(spark, source_dir, (*SOURCE_TABLES, "vote_changes"))
+    tables["areas"] = spark.read.parquet(table_path(source_dir, "areas"))
+    return integrity.conform_schema(tables)
 
 
 def quarantine_bad_votes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotspark.operators import integrity
 from ballotspark.plans import audits, outliers, results
 from ballotspark.sources import schemas
-from ballotspark.sources.tables import scratch_path
+from ballotspark.sources.tables import read_source, scratch_path
 
 
 def election_results(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,3 +61,12 @@ def quarantine_bad_votes(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_path(spark, "checked_votes", unique=True)
     audits.run_quarantine_bad_votes(spark, source_dir, f"{root}/clean", f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
+
+
+def check_output_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the results, invalid-ballot and outlier tables, then list their values that no source row has."""
+    tables = {name: read_source(spark, source_dir, name) for name in ("votes", "candidates", "areas")}
+    tables["results"] = election_results(spark, source_dir)
+    tables["analyzed_anomalies"] = invalid_votes_report(spark, source_dir)
+    tables["detected_anomalies"] = detect_vote_outliers(spark, source_dir)
+    return integrity.check_foreign_keys(tables, integrity.OUTPUT_REFERENCES)

@@ -9,7 +9,6 @@ so a failed append can leave part of the rows written; audit before loading.
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,15 +62,17 @@ def range_predicates(column: str, boundaries: list[str]) -> list[str]:
     return preds
 
 
-# Cut points for UUID-shaped keys: one range per leading hexadecimal digit.
-HEX_CUTS = list(string.hexdigits[1:16].lower())
+def uuid_cuts(ranges: int) -> list[str]:
+    """Whole UUIDs that cut the key space into ``ranges`` equal ranges; a uuid column accepts no shorter text."""
+    return [f"{(i << 32) // ranges:08x}-0000-0000-0000-000000000000" for i in range(1, ranges)]
 
 
-def read_votes(spark: SparkSession, table: str = "votes", boundaries: list[str] | None = None,
+def read_votes(spark: SparkSession, table: str = "votes", ranges: int = 16, boundaries: list[str] | None = None,
                env=os.environ) -> DataFrame:
-    """Read the votes table as parallel ranges of vote_id (one task per range)."""
+    """Read the votes table as ``ranges`` parallel ranges of vote_id, or those cut at
+    ``boundaries`` (one task per range, and one for NULL)."""
     url, props = connection_properties(env)
-    preds = range_predicates("vote_id", HEX_CUTS if boundaries is None else boundaries)
+    preds = range_predicates("vote_id", uuid_cuts(ranges) if boundaries is None else boundaries)
     props = {**props, "preferTimestampNTZ": "true"}
     df = spark.read.jdbc(url, table, predicates=preds, properties=props)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schemas.VOTES.fields])

@@ -208,31 +208,19 @@ def stream_dedupe_votes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Area dashboard --------------------------------------------------------------------
 
-_SIGHTING_SCHEMA = ("area_id long, new_voters long, votes long, valid_votes long, invalid_votes long, "
-                    "unflagged_votes long")
 _COUNT_COLUMNS = ["votes", "valid_votes", "invalid_votes", "unflagged_votes", "voters"]
 
 
-def _sightings(key, batches, state):
-    """Per (area, voter) key and micro-batch: ballot counts by flag, and whether the voter is
-    new to the area.  The state only remembers that the pair has been seen; the batches are
-    consumed one Arrow chunk at a time, so a hot key needs no more memory than a cold one."""
-    import pandas as pd
-
-    area_id, user_id = key
-    votes = valid = invalid = unflagged = 0
-    for pdf in batches:
-        flags = pdf["is_valid"]
-        votes += len(pdf)
-        valid += int(flags.eq(True).sum())
-        invalid += int(flags.eq(False).sum())
-        unflagged += int(flags.isna().sum())
-    new = 0
-    if user_id is not None and not state.exists:
-        state.update((True,))
-        new = 1
-    yield pd.DataFrame({"area_id": [area_id], "new_voters": [new], "votes": [votes], "valid_votes": [valid],
-                        "invalid_votes": [invalid], "unflagged_votes": [unflagged]})
+def _sightings(votes: DataFrame) -> DataFrame:
+    """Rows to sum per area: one for every ballot, and one for each voter's first ballot in an area."""
+    cast = votes.where(F.col("area_id").isNotNull())
+    flag, no, yes = F.col("is_valid"), F.lit(0), F.lit(1)
+    counts = [yes, F.when(flag, yes).otherwise(no), F.when(~flag, yes).otherwise(no),
+              F.when(flag.isNull(), yes).otherwise(no), no]
+    ballots_cast = cast.select("area_id", *[c.alias(n) for c, n in zip(counts, _COUNT_COLUMNS)])
+    pairs = cast.where(F.col("user_id").isNotNull()).select("area_id", "user_id").dropDuplicates()
+    return ballots_cast.unionByName(
+        pairs.select("area_id", *[F.lit(int(n == "voters")).alias(n) for n in _COUNT_COLUMNS]))
 
 
 def _area_totals(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
@@ -249,26 +237,18 @@ def start_stream_area_summary(votes_stream: DataFrame, areas: DataFrame, root: s
                               available_now: bool = True) -> StreamingQuery:
     """Replace the per-area dashboard summary after each micro-batch.
 
-    A stateful step keyed by (area, voter) emits each batch's ballot counts and
-    marks voters seen for the first time in an area (Spark's state store keeps
-    one flag per pair and restores it on restart).  Each batch adds its deltas
+    Spark's streaming de-duplication passes each (area, voter) pair on once (its
+    state store keeps one key per pair and restores it on restart); ballots
+    themselves need no state.  Each batch adds its deltas
     to the per-area totals of the last committed batch, writes them to
     ``totals/batch=b``, commits b, and overwrites ``summary``.  A replayed batch
     recomputes the same totals from the same predecessor, and per-batch work
     is proportional to the batch, not to the history.
     """
     spark = votes_stream.sparkSession
-    state_schema = "seen boolean"
-    deltas = (
-        votes_stream.where(F.col("area_id").isNotNull())
-        .select("area_id", "user_id", "is_valid")
-        .groupBy("area_id", "user_id")
-        .applyInPandasWithState(_sightings, _SIGHTING_SCHEMA, state_schema, "append", "NoTimeout")
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        step = batch.groupBy("area_id").agg(
-            *[F.sum(c).alias(c) for c in _COUNT_COLUMNS[:4]], F.sum("new_voters").alias("voters"))
+        step = batch.groupBy("area_id").agg(*[F.sum(c).alias(c) for c in _COUNT_COLUMNS])
         previous = _area_totals(spark, root, batch_id)
         totals = step if previous is None else previous.unionByName(step)
         totals = totals.groupBy("area_id").agg(*[F.sum(c).cast("long").alias(c) for c in _COUNT_COLUMNS])
@@ -277,7 +257,7 @@ def start_stream_area_summary(votes_stream: DataFrame, areas: DataFrame, root: s
         current = spark.read.parquet(f"{root}/totals/batch={batch_id}")
         monitoring.summarize_areas(current, areas).write.mode("overwrite").parquet(f"{root}/summary")
 
-    return _writer(deltas, checkpoint, available_now).outputMode("append").foreachBatch(publish).start()
+    return _writer(_sightings(votes_stream), checkpoint, available_now).outputMode("append").foreachBatch(publish).start()
 
 
 def stream_area_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Connector logic that needs no database: settings from the environment and range predicates."""
 
+import uuid
+
 import pytest
 
 from ballotspark.sources import jdbc
@@ -16,7 +18,9 @@ def test_settings_come_from_the_environment():
 
 
 def test_ranges_cover_each_value_once():
-    preds = jdbc.range_predicates("vote_id", jdbc.HEX_CUTS)
+    cuts = jdbc.uuid_cuts(16)
+    assert cuts[0] == "10000000-0000-0000-0000-000000000000" and all(str(uuid.UUID(c)) == c for c in jdbc.uuid_cuts(1000))
+    preds = jdbc.range_predicates("vote_id", cuts)
     assert len(preds) == 17
     values = ["0abc", "1", "9zz", "a", "f0", "ffff", "", "UNKNOWN", " padded", "zz", None]
 
