@@ -23,6 +23,7 @@ EDITS = 1
 #: Shorter lines are headings, list marks and the like, which repeat for good reason.
 MIN_CHARS = 40
 PAIRS_A_TASK = 250
+LINES_A_TASK = 1_000
 
 
 def edit_distance_within(a: Column, b: Column, edits: int) -> Column:
@@ -157,7 +158,9 @@ def similar_lines(signed: DataFrame, lines: DataFrame, edits: int = EDITS) -> Da
     shared = signed.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last").select("signature")
     met = broadcast_if_small(stored(signed.join(shared, "signature").select("key").distinct(), "met-lines"))
     texts = stored(lines.join(met, "key").groupBy("key").agg(F.min("line").alias("line")), "line-texts")
-    fine = stored(texts.select("key", F.explode(line_signatures(F.col("line"), edits, _fine_parts(edits))).alias("signature")), "fine-signatures")
+    # Each line gives hundreds of hashes, so the lines are dealt out by number and not by size.
+    dealt = texts.repartition(1 + texts.count() // LINES_A_TASK, "key")
+    fine = stored(dealt.select("key", F.explode(line_signatures(F.col("line"), edits, _fine_parts(edits))).alias("signature")), "fine-signatures")
     hubs = fine.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last").drop("last")
     meeting = stored(fine.join(hubs, "signature").distinct(), "line-signatures")
     around = _verified(meeting.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), texts, edits)
