@@ -3,8 +3,9 @@
 ``voters`` collapses the voter roll to one row per user_id (rows sharing an id
 are copies); it plans as an aggregate with a map-side partial step, so a hot
 id is reduced before the shuffle.  The ballot-to-voter join is a shuffle join
-of two large tables on user_id; adaptive execution splits a skewed user_id
-partition on the ballot side.
+of two large tables on user_id.  It reads the collapsed roll from a stored table
+(``voter_roll``), because adaptive execution splits the ballots of a very
+frequent voter only where nothing but the join follows the shuffles.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ballotspark.functions import epoch_seconds, is_off_hours
 from ballotspark.sources.schemas import VOTE_COLUMNS
+from ballotspark.sources.tables import stored
 
 INVALID_REASON = "Flagged as an invalid vote"
 
@@ -23,6 +25,12 @@ def voters(users: DataFrame) -> DataFrame:
     return users.select("user_id", "area_id").where(F.col("user_id").isNotNull()).dropDuplicates(["user_id"])
 
 
+def voter_roll(users: DataFrame, column: str = "area_id") -> DataFrame:
+    """One row per user_id with one more column, stored so that joins with ballots can split hot voters."""
+    roll = users.select("user_id", column).where(F.col("user_id").isNotNull()).dropDuplicates(["user_id"])
+    return stored(roll, "voter_roll")
+
+
 def valid_votes(votes: DataFrame) -> DataFrame:
     """Ballots whose validity flag is true (NULL flags are not valid)."""
     return votes.where(F.col("is_valid") == F.lit(True)).select(*VOTE_COLUMNS)
@@ -41,7 +49,7 @@ INVALID_VOTES_REPORT_SQL = "SELECT *, 'Flagged as an invalid vote' AS reason FRO
 
 def votes_with_voters(votes: DataFrame, users: DataFrame) -> DataFrame:
     """Attach each ballot to its voter's home area; unknown and NULL voters drop out."""
-    home = voters(users).withColumnRenamed("area_id", "user_area_id")
+    home = voter_roll(users).withColumnRenamed("area_id", "user_area_id")
     return votes.join(home, "user_id", "inner").select(
         "vote_id", "user_id", "candidate_id", F.col("area_id").alias("vote_area_id"),
         "vote_time", "is_valid", "user_area_id",
@@ -149,7 +157,7 @@ WHERE vote_time IS NOT NULL AND hour(vote_time) >= 2 AND hour(vote_time) < 5
 
 def invalid_vote_reasons(votes: DataFrame, users: DataFrame) -> DataFrame:
     """Explain each invalid ballot: wrong area, off-hours time, both, neither, or no voter."""
-    home = voters(users).select("user_id", F.col("area_id").alias("home_area_id"), F.lit(True).alias("known"))
+    home = voter_roll(users).select("user_id", F.col("area_id").alias("home_area_id"), F.lit(True).alias("known"))
     flagged = votes.where(F.col("is_valid") == F.lit(False))
     joined = flagged.join(home, "user_id", "left")
     wrong_area = (
@@ -184,7 +192,7 @@ FROM j
 
 def registered_after_vote(votes: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct ballots whose voter registered strictly after the ballot was cast."""
-    reg = users.select("user_id", "created_at").where(F.col("user_id").isNotNull()).dropDuplicates(["user_id"])
+    reg = voter_roll(users, "created_at")
     return (
         votes.select("vote_id", "user_id", "vote_time")
         .join(reg, "user_id", "inner")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotspark.functions import epoch_micros, truncate_to_hour
-from ballotspark.operators.ballots import voters
+from ballotspark.operators.ballots import voter_roll, voters
 
 
 
@@ -224,7 +224,7 @@ def vote_distance_km(votes: DataFrame, users: DataFrame, areas: DataFrame) -> Da
     One row per ballot of a known voter whose two areas both have coordinates
     (haversine on a sphere of radius 6371.0088 km); 0 when the areas coincide.
     """
-    home = voters(users).withColumnRenamed("area_id", "user_area_id")
+    home = voter_roll(users).withColumnRenamed("area_id", "user_area_id")
     coords = areas.select("area_id", F.col("latitude").cast("double").alias("lat"),
                           F.col("longitude").cast("double").alias("lon")).where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull())

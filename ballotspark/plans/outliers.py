@@ -155,7 +155,7 @@ def detector_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 def new_ballot_features(changes: DataFrame, users: DataFrame) -> DataFrame:
     """Insert changes (one per lsn) joined to their voter, with the model's features."""
     inserts = distinct_changes(changes).where(F.col("op") == "c")
-    home = ballots.voters(users).withColumnRenamed("area_id", "user_area_id")
+    home = ballots.voter_roll(users).withColumnRenamed("area_id", "user_area_id")
     return (
         inserts.join(home, "user_id", "inner")
         .select("lsn", "vote_id", F.col("area_id").alias("vote_area_id"), "user_area_id",
