@@ -9,6 +9,8 @@ from ballotspark.sources.tables import scratch_path, table_path
 
 #: Rows of (id, id)-sized records that a join side may hold and still be broadcast (about 8 MB).
 BROADCAST_ROWS = 250_000
+#: Column that tells rows apart where a doc_id may be NULL or repeat.
+ROW_ID = "_row_id"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +24,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored with a unique number ``ROW_ID`` for every row."""
+    return stored(df.withColumn(ROW_ID, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast of the stored table ``df`` when it has at most ``rows`` rows;
     a larger one is left to a shuffled join, which gives the same result."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotspark.llm.common import broadcast_if_small, read_table, stored
+from ballotspark.llm.common import ROW_ID, broadcast_if_small, numbered, read_table, stored
 
 PHRASE_WORDS = 13
 #: Anything but ASCII letters and digits and characters outside ASCII separates words.
@@ -145,5 +145,6 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The rows of ``docs`` that are not contaminated with the benchmark table."""
-    dirty = contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(dirty, "doc_id", "left_anti")
+    rows = numbered(docs)
+    found = contamination(rows.select(F.col(ROW_ID).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(ROW_ID)), ROW_ID, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotspark.llm.common import read_table
+from ballotspark.llm.common import ROW_ID, numbered, read_table
 
 UNDETERMINED = "und"
 #: Texts are compressed in blocks, each starting from the dictionary, so that long texts
@@ -127,5 +127,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The rows of ``docs`` whose language could be identified."""
     dictionaries = fit_dictionaries(docs.where(~held_out()))
-    rejected = identify_language(docs, dictionaries).where("rejected").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    rows = numbered(docs)
+    found = identify_language(rows.select(F.col(ROW_ID).alias("doc_id"), "text"), dictionaries)
+    return rows.join(found.where("rejected").select(F.col("doc_id").alias(ROW_ID)), ROW_ID, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

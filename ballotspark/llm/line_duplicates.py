@@ -16,7 +16,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotspark.llm.common import broadcast_if_small, connected_components, stored, read_table
+from ballotspark.llm.common import ROW_ID, broadcast_if_small, connected_components, numbered, stored, read_table
 
 #: Lines that differ by one character, such as a digit or a comma, count as the same.
 EDITS = 1
@@ -179,37 +179,45 @@ def _verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return stored(both.where(_most_pieces_meet(F.col("line_a"), F.col("line_b"), edits)).where(edit_distance_within(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"), "line-links")
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Keep the first of all lines that are equal or linked by up to ``edits`` edits.
-
-    One row per row of ``docs`` (doc_id, text): doc_id, text without the lines that
-    repeat an earlier one, n_lines and n_dropped.  Lines end at line feeds; the
-    first is the one in the smallest doc_id, then the topmost.  Lines under ``min_chars``
-    characters always stay.  A NULL text stays NULL, and one that loses
-    every line becomes empty.  Rows without a doc_id keep their text.
-    """
-    docs = docs.select("doc_id", "text")
+def _repeated_places(rows: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """Rows (ROW_ID, _dropped): places of the lines of ``rows`` that repeat an earlier one."""
     lines = (
-        docs.where("doc_id is not null")
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        rows.select(ROW_ID, "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .where(F.length("line") >= min_chars)
         .withColumn("key", F.xxhash64("line"))
     )
-    places = stored(lines.select("doc_id", "place", "key", line_signatures(F.col("line"), edits).alias("signatures")), "line-places")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_ID, "place")
+    places = stored(lines.select(order.alias("at"), "key", line_signatures(F.col("line"), edits).alias("signatures")), "line-places")
     # A line that stands in many documents is looked up once.
     signed = places.select("key", "signatures").distinct().select("key", F.explode("signatures").alias("signature"))
     classes = broadcast_if_small(connected_components(similar_lines(signed, lines.select("key", "line"), edits)).withColumnRenamed("node", "key"))
-    classed = places.join(classes, "key", "left").select("doc_id", "place", F.coalesce("component", "key").alias("class"))
-    firsts = classed.groupBy("class").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").select("class", "first")
-    later = classed.join(firsts, "class").where(F.struct("doc_id", "place") != F.col("first"))
-    dropped = later.groupBy("doc_id").agg(F.collect_set("place").alias("dropped"))
-    parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda line, i: ~F.array_contains("dropped", i))
-    return docs.join(dropped, "doc_id", "left").select(
+    classed = places.join(classes, "key", "left").select("at", F.coalesce("component", "key").alias("class"))
+    firsts = classed.groupBy("class").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").select("class", "first")
+    later = classed.join(firsts, "class").where("at <> first")
+    return later.groupBy(f"at.{ROW_ID}").agg(F.collect_set("at.place").alias("_dropped"))
+
+
+def _kept_text() -> Column:
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i))
+    return F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+
+
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Keep the first of all lines that are equal or linked by up to ``edits`` edits.
+
+    One row per row of ``docs`` (doc_id, text): doc_id, text without the lines that
+    repeat an earlier one, n_lines and n_dropped.  Lines end at line feeds; the
+    first is the one in the smallest doc_id, then the topmost.  Rows that share a doc_id are
+    told apart, and those without one come last.  Lines under ``min_chars``
+    characters always stay.  A NULL text stays NULL, and one that loses
+    every line becomes empty.
+    """
+    rows = numbered(docs.select("doc_id", "text"))
+    return rows.join(_repeated_places(rows, edits, min_chars), ROW_ID, "left").select(
         "doc_id",
-        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        _kept_text().alias("text"),
+        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 
@@ -220,8 +228,6 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without repeated lines; a document that repeats earlier ones line for line goes."""
-    cleaned = drop_repeated_lines(docs).select(
-        F.col("doc_id").alias("cleaned_id"), F.col("text").alias("cleaned_text"), ((F.col("n_dropped") > 0) & (F.trim("text") == "")).alias("emptied")
-    )
-    joined = docs.alias("d").join(cleaned.alias("c"), F.col("d.doc_id") == F.col("c.cleaned_id")).where("not coalesce(c.emptied, false)")
-    return joined.select(*[F.col("c.cleaned_text").alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
+    rows = numbered(docs)
+    cleaned = rows.join(_repeated_places(rows, EDITS, MIN_CHARS), ROW_ID, "left").withColumn("text", _kept_text())
+    return cleaned.where(F.col("_dropped").isNull() | (F.trim("text") != "")).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotspark.llm.common import read_table, stored, word_count
+from ballotspark.llm.common import ROW_ID, numbered, read_table, stored, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_PASSES = 3
@@ -102,7 +102,7 @@ def _fit_source(histogram: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: int = MAX_PASSES, seed: int = 17
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_passes: int = MAX_PASSES, seed: int = 17, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Rows (doc_id, size, source_size, target, taken), one per row of ``docs`` (doc_id, text, source).
 
@@ -111,14 +111,16 @@ def mix_sources(
     that the mix takes from the document, repeats counted: 0 to ``max_passes``
     times its size.  A NULL source is a source of its own, last in order.
     Documents of equal length are drawn by a hash of ``seed`` and doc_id, so
-    reruns agree; rows that repeat a doc_id are drawn one after the other.
+    reruns agree; rows that repeat a doc_id are drawn one after the other, and those
+    without one by their text.  The columns named in ``keep`` are passed through.
     """
     sized = stored(
         docs.select(
             "doc_id",
+            *keep,
             F.when(F.col("source").isNull(), "b").otherwise(F.concat(F.lit("a"), "source")).alias("source_key"),
             word_count(F.col("text")).alias("size"),
-            F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")).alias("draw"),
+            F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), "text")).alias("draw"),
         ).withColumn("part", F.pmod(F.col("draw"), F.lit(DRAW_PARTS))),
         "mix-sizes",
     )
@@ -136,13 +138,13 @@ def mix_sources(
     )
     earlier = Window.partitionBy("source_key", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     cuts = by_part.withColumn("earlier", F.coalesce(F.sum("documents").over(earlier), F.lit(0))).join(plan, ["source_key", "size"])
-    rank = F.row_number().over(Window.partitionBy("source_key", "size", "part").orderBy("draw", "doc_id"))
+    rank = F.row_number().over(Window.partitionBy("source_key", "size", "part").orderBy("draw", "doc_id", *keep))
     extra = (F.col("earlier") + F.col("rank") <= F.col("extra")).cast("long")
     return (
         sized.withColumn("rank", rank)
         .join(cuts.drop("documents"), ["source_key", "size", "part"], "left")
         .join(targets, "source_key")
-        .select("doc_id", "size", "source_size", "target", F.coalesce(F.col("size") * (F.col("passes") + extra), F.lit(0)).alias("taken"))
+        .select("doc_id", *keep, "size", "source_size", "target", F.coalesce(F.col("size") * (F.col("passes") + extra), F.lit(0)).alias("taken"))
     )
 
 
@@ -153,7 +155,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_to_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it is taken."""
-    copies = mix_sources(docs).where("taken > 0").select("doc_id", F.col("taken").alias("mix_taken"), F.col("size").alias("mix_size"))
-    repeated = docs.join(copies, "doc_id")
+    rows = numbered(docs)
+    copies = mix_sources(rows, keep=[ROW_ID]).where("taken > 0").select(ROW_ID, F.col("taken").alias("mix_taken"), F.col("size").alias("mix_size"))
+    repeated = rows.join(copies, ROW_ID)
     times = F.sequence(F.lit(1), (F.col("mix_taken") / F.col("mix_size")).cast("int"))
     return repeated.withColumn("mix_copy", F.explode(times)).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotspark.llm.common import broadcast_if_small, connected_components, read_table, stored
+from ballotspark.llm.common import ROW_ID, broadcast_if_small, connected_components, numbered, read_table, stored
 from ballotspark.llm.shingles import SHINGLE_WORDS, mix, shingle_set
 
 SIMILARITY_PERCENT = 80
@@ -158,6 +158,9 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row of ``docs`` for each class of near-duplicates, the one with the smallest doc_id."""
-    rest = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(rest, "doc_id", "left_anti")
+    """One row of ``docs`` for each class of near-duplicates, the one with the smallest doc_id; a row without one comes last."""
+    rows = numbered(docs)
+    classes = near_duplicates(rows.select(F.col(ROW_ID).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW_ID), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_ID)
+    firsts = rows.select("doc_id", ROW_ID).join(classes, ROW_ID).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(firsts.select(f"first.{ROW_ID}"), ROW_ID, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

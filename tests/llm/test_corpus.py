@@ -205,3 +205,15 @@ def test_stages_take_odd_and_empty_tables(spark, docs, stage):
         result = stage[1](spark, rows, folder)
         assert result.columns == docs.columns
         result.write.format("noop").mode("overwrite").save()
+
+
+@pytest.mark.parametrize("stage", corpus_pipeline.STAGES[1:], ids=lambda s: s[0])
+def test_stages_keep_rows_whose_doc_id_is_missing_or_repeats(spark, stage):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    ids = [None, None, 7, 7, 7, 8]
+    texts = [" ".join(prose(50 + i, 60)) for i in range(len(ids))]
+    # The last row copies the first one of doc_id 7, whose other rows must not go with it.
+    rows = [(i, text, "en", "s", None, None, None, None) for i, text in zip([*ids, 7], [*texts, texts[2]])]
+    found = [r.text for r in stage[1](spark, spark.createDataFrame(rows, SCHEMA), folder).collect()]
+    repeats = stage[0] in ("line deduplication", "near-duplicate removal")
+    assert sorted(found) == sorted(texts if repeats else [*texts, texts[2]])
