@@ -35,20 +35,24 @@ def fit_dictionaries(
     """One dictionary per value of ``lang``, from columns ``text`` and ``lang``.
 
     The sample is bounded: excerpts of ``excerpt_chars`` characters from a
-    hash-chosen share of each language's distinct texts, up to ``sample_bytes``
-    per language.  Rows with a NULL text or language are ignored.  The same rows
+    hash-chosen share of each language's distinct excerpts, at least one, up to ``sample_bytes``
+    per language.  Copies count once.  Rows with a NULL text or language are ignored.  The same rows
     give the same dictionaries in any order and partitioning.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null and text <> ''")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / float(1 << 30)
-    sizes = rows.groupBy("lang").agg(F.sum(F.least(F.length("text"), F.lit(excerpt_chars))).alias("chars"))
-    shares = {r.lang: min(1.0, 2.0 * sample_bytes / r.chars) for r in sizes.collect()}
+    excerpt = F.substring("text", 1, excerpt_chars)
+    key = F.xxhash64(F.lit(seed), excerpt)
+    draw = F.pmod(key, F.lit(1 << 30)) / float(1 << 30)
+    distinct = rows.groupBy("lang", key.alias("key"), draw.alias("draw")).agg(F.max(F.length(excerpt)).alias("chars"))
+    sizes = distinct.groupBy("lang").agg(F.sum("chars").alias("chars"), F.min("draw").alias("least")).collect()
+    # The excerpt with the smallest draw is always taken.
+    shares = {r.lang: max(r.least, min(1.0, 2.0 * sample_bytes / r.chars)) for r in sizes}
     if not shares:
         return {}
     share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
     excerpts = (
-        rows.select("lang", F.substring("text", 1, excerpt_chars).alias("excerpt"), draw.alias("draw"), share.alias("share"))
-        .where("draw < share")
+        rows.select("lang", excerpt.alias("excerpt"), draw.alias("draw"), share.alias("share"))
+        .where("draw <= share")
         .groupBy("lang", "excerpt")
         .agg(F.min("draw").alias("draw"))
     )

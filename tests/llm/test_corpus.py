@@ -192,6 +192,14 @@ def test_license_notice_with_a_changed_word(spark):
     assert text[rows[0].start : rows[0].end] == "Licensed under the apache license version 2.0"
 
 
+def test_copies_do_not_crowd_a_language_out_of_its_sample(spark):
+    copied, others = " ".join(prose(60, 40)), [" ".join(prose(61 + i, 40)) for i in range(20)]
+    rows = [(copied, "a")] * 20_000 + [(text, "a") for text in others] + [("only text", "b")]
+    found = language.fit_dictionaries(spark.createDataFrame(rows, "text string, lang string"), sample_bytes=1_000)
+    assert len(found["a"]) >= 900 and found["b"] == b"only text"
+    assert language.fit_dictionaries(spark.createDataFrame([(text, "a") for text in others], "text string, lang string"), sample_bytes=1)["a"]
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     held = language.document_languages(spark, sf001).where("held_out").join(labels, "doc_id").where("lang is not null")
