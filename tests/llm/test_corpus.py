@@ -185,6 +185,14 @@ def test_shared_passages_reach_every_holder(docs):
     assert any(r.doc_id == 3 and (r.start, r.end, r.other_id) == (80, 170, 4) for r in rows)
 
 
+def test_every_passage_of_a_chain_is_found(spark):
+    one, two, three = prose(70, 60), prose(71, 60), prose(72, 60)
+    texts = [one + prose(73, 30) + two + prose(74, 6) + three, one + prose(75, 30) + two + three]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.end) for r in shared_passages.shared_passages(docs).collect()}
+    assert found == {(0, 0, 60), (0, 90, 150), (0, 156, 216), (1, 0, 60), (1, 90, 150), (1, 150, 210)}
+
+
 def test_license_notice_with_a_changed_word(spark):
     text = "é x\nLicensed under the apache license version 2.0\nThis works is licensed under the GNU General Public License, version 3."
     rows = licenses.scan_licenses(spark.createDataFrame([(1, text), (2, None), (3, "no terms")], "doc_id long, text string")).collect()
