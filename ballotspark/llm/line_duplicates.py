@@ -20,8 +20,10 @@ from ballotspark.llm.common import ROW_ID, broadcast_if_small, connected_compone
 
 #: Lines that differ by one character, such as a digit or a comma, count as the same.
 EDITS = 1
-#: Shorter lines are headings, list marks and the like, which repeat for good reason.
+#: In shorter lines one character may be the whole difference, so only equal ones count as the same.
 MIN_CHARS = 40
+#: Still shorter lines are brackets, list marks, rules and the like, which give a text its form.
+MIN_BYTES = 5
 PAIRS_A_TASK = 250
 LINES_A_TASK = 1_000
 
@@ -183,11 +185,12 @@ def _repeated_places(rows: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Rows (ROW_ID, _dropped): places of the lines of ``rows`` that repeat an earlier one."""
     lines = (
         rows.select(ROW_ID, "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .where(F.length("line") >= min_chars)
+        .where(F.octet_length(F.trim("line")) >= MIN_BYTES)
         .withColumn("key", F.xxhash64("line"))
     )
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_ID, "place")
-    places = stored(lines.select(order.alias("at"), "key", line_signatures(F.col("line"), edits).alias("signatures")), "line-places")
+    signatures = F.when(F.length("line") >= min_chars, line_signatures(F.col("line"), edits))
+    places = stored(lines.select(order.alias("at"), "key", signatures.alias("signatures")), "line-places")
     # A line that stands in many documents is looked up once.
     signed = places.select("key", "signatures").distinct().select("key", F.explode("signatures").alias("signature"))
     classes = broadcast_if_small(connected_components(similar_lines(signed, lines.select("key", "line"), edits)).withColumnRenamed("node", "key"))
@@ -209,7 +212,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MI
     repeat an earlier one, n_lines and n_dropped.  Lines end at line feeds; the
     first is the one in the smallest doc_id, then the topmost.  Rows that share a doc_id are
     told apart, and those without one come last.  Lines under ``min_chars``
-    characters always stay.  A NULL text stays NULL, and one that loses
+    characters go only when they are equal, and those under ``MIN_BYTES`` bytes always stay.  A NULL text stays NULL, and one that loses
     every line becomes empty.
     """
     rows = numbered(docs.select("doc_id", "text"))
@@ -230,4 +233,4 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """``docs`` without repeated lines; a document that repeats earlier ones line for line goes."""
     rows = numbered(docs)
     cleaned = rows.join(_repeated_places(rows, EDITS, MIN_CHARS), ROW_ID, "left").withColumn("text", _kept_text())
-    return cleaned.where(F.col("_dropped").isNull() | (F.trim("text") != "")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return cleaned.where(F.col("_dropped").isNull() | F.col("text").rlike(r"\S")).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -167,6 +167,12 @@ def test_first_line_stays_and_near_copies_go(spark):
     assert [found[i].text for i in range(1, 6)] == [rows[0][1], "head", rows[2][1], None, ""]
 
 
+def test_short_lines_go_when_they_are_equal(spark):
+    rows = [(1, "All rights reserved.\n{\n版权所有\nPage 10"), (2, "{\nAll rights reserved.\n\nPage 11\n版权所有")]
+    found = by_id(line_duplicates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i].text for i in (1, 2)] == [rows[0][1], "{\n\nPage 11"]
+
+
 def test_vectors_link_as_all_pairs_do(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(40, 16))
