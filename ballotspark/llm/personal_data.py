@@ -23,8 +23,15 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: Tokens with at least six letters or digits, one of them a digit, may be identifiers.
-CANDIDATE = r"(?<![A-Za-z0-9@_-])(?=[A-Za-z@_-]*+[0-9])[A-Za-z0-9@_-]{6,}+"
+_BETWEEN = r"(?:\x20?-\x20?|[\x20.]|\)[\x20-]?|\x20\()"
+#: Numbers written in groups, and tokens with at least six letters or digits, one of them a digit, may be identifiers.
+CANDIDATE = (
+    rf"(?<![A-Za-z0-9@_-])(?:\(?(?:[0-9]{{1,5}}+{_BETWEEN}){{1,7}}[0-9]++(?![A-Za-z@_])"
+    r"|(?=[A-Za-z@_-]*+[0-9])[A-Za-z0-9@_-]{6,}+)"
+)
+MIN_CANDIDATE = 6
+#: What words consist of, for contexts and for counting them alike.
+WORD = r"\p{L}\p{M}\p{N}_"
 CONTEXT_CHARS = 40
 
 
@@ -66,12 +73,16 @@ def fixed_spans(text: Column, kind: str) -> Column:
 
 
 def _with_context(text: Column, spans: Column) -> Column:
-    """Spans as (start, end, before, after) with the words beside them in lower case."""
+    """Spans as (start, end, before, after) with the words beside them in lower case.
+
+    Punctuation between is skipped.  A word that the span or the window cuts is none.
+    """
+    edge = lambda at_edge: F.when(at_edge, " ").otherwise("")
 
     def beside(s: Column) -> Column:
         first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.regexp_extract(F.substring(text, first + 1, s["start"] - first), r"(\S+)\s*$", 1)
-        after = F.regexp_extract(F.substring(text, s["end"] + 1, F.lit(CONTEXT_CHARS)), r"^\s*(\S+)", 1)
+        before = F.regexp_extract(F.concat(edge(first == 0), F.substring(text, first + 1, s["start"] - first)), rf"[^{WORD}]([{WORD}]++)[^{WORD}]++$", 1)
+        after = F.regexp_extract(F.concat(F.substring(text, s["end"] + 1, F.lit(CONTEXT_CHARS)), edge(s["end"] + CONTEXT_CHARS >= F.length(text))), rf"^[^{WORD}]++([{WORD}]++)[^{WORD}]", 1)
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lower(before).alias("before"), F.lower(after).alias("after"))
 
     return F.transform(spans, beside)
@@ -94,7 +105,7 @@ def learned_spans(docs: DataFrame, instances: DataFrame, rounds: int = 3, min_su
     links = stored(instances.select("doc_id", "kind", "start", "end", F.explode(sides).alias("p")).select("doc_id", "kind", "start", "end", "p.*").where("word <> ''"), "pattern-links")
     seeds = links.where("kind is not null").groupBy("side", "word", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= min_support)
     words = broadcast_if_small(stored(seeds.select("word").distinct(), "pattern-words"))
-    everywhere = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).select(F.lower("word").alias("word"))
+    everywhere = docs.select(F.explode(F.split("text", rf"[^{WORD}]+")).alias("word")).select(F.lower("word").alias("word"))
     patterns = stored(seeds.join(everywhere.join(words, "word").groupBy("word").agg(F.count("*").alias("places")), "word"), "patterns")
     candidates = links.where("kind is null").drop("kind")
     confidence = patterns.select("side", "word", "kind", F.least(F.lit(1.0), F.col("seeds") / F.col("places")).alias("confidence"))
@@ -117,7 +128,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     found = {k: _with_context(text, fixed_spans(text, k)).alias(k) for k in KINDS}
-    others = F.coalesce(_with_context(text, _located(text, CANDIDATE)), F.array().cast("array<struct<start:int,end:int,before:string,after:string>>"))
+    long_enough = lambda m: F.length(F.regexp_replace(m["value"], r"[\x20().]", "")) >= MIN_CANDIDATE
+    others = F.coalesce(_with_context(text, F.filter(_located(text, CANDIDATE), long_enough)), F.array().cast("array<struct<start:int,end:int,before:string,after:string>>"))
     spans = stored(docs.select("doc_id", *found.values(), others.alias("others")), "personal-data")
     seeds = F.flatten(F.array(*[_marked(k, "kind", F.lit(k)) for k in KINDS]))
     free = F.filter("others", lambda c: ~F.exists("seeds", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))

@@ -129,6 +129,14 @@ def test_contexts_reveal_identifiers_that_no_pattern_knows(spark):
     assert found[99].n_phone == 0 and found[99].spans == "phone:12:22"
 
 
+def test_contexts_are_whole_words_whatever_punctuation_touches_them(spark):
+    # Made-up numbers and addresses; dates at the end of a sentence are no personal data.
+    rows = [(i, f"x{i} tel:+49 30 1234{i:03d}") for i in range(30)] + [(i, f"{prose(i, 1)[0]} wrote a{i}@mail.example.test. . {prose(i, 2)[1]}") for i in range(30, 60)]
+    rows += [(97, "my tel:0301234999"), (98, "my tel: 030 123 4567"), (99, "it ended on 2024-01-01. . Then")]
+    found = by_id(personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i].spans for i in (97, 98, 99)] == ["phone:7:17", "phone:8:20", ""]
+
+
 @pytest.mark.parametrize("edits", [1, 2, 4])
 def test_banded_distance_equals_levenshtein(spark, edits):
     draw = random.Random(edits)
