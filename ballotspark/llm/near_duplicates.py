@@ -1,11 +1,10 @@
-"""Exact n-gram Jaccard join with a token-group matrix.
+"""Exact n-gram Jaccard join by shared tokens of document groups.
 
 Documents are sets of word shingles.  Likely copies are first gathered around
 hubs and checked, which partitions the documents into groups of similar ones.
-The matrix then lists, for every token that a qualifying document must share,
-the groups whose token union holds it.  A document opens another group only
-where the matrix leaves room for the required overlap, and only members of opened
-groups are compared.
+Of the tokens of which a qualifying document must share one, those that stand in
+several groups are then looked up.  Documents of different groups are compared where
+such a token's places leave room for the required overlap.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ def _texts(batch: pa.RecordBatch, name: str = "text") -> list[bytes | None]:
 
 def _frequent_tokens(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles met in several documents of a sample, sorted, and how often.  They only
-    decide which tokens the matrix looks at first, never which documents are linked."""
+    decide which tokens are looked at first, never which documents are linked."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,12 +128,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     links = stored(similar_pairs(stored(around, "hub-pairs"), docs, shingle_words, percent), "hub-links")
     groups = connected_components(links)
 
-    # The token-group matrix, kept where a token is in the union of several groups.
+    # Only tokens that stand in several groups can link them.
     grouped = alone.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     grouped = broadcast_if_small(stored(grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")), "groups"))
     members = described.select("doc_id", "tokens").join(grouped, "doc_id").select("doc_id", "group", F.posexplode("tokens").alias("place", "token"))
-    matrix = members.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
-    open_tokens = stored(members.drop("group").join(matrix, "token"), "token-groups").join(grouped, "doc_id")
+    between = members.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
+    open_tokens = stored(members.drop("group").join(between, "token"), "token-groups").join(grouped, "doc_id")
     other = open_tokens.select("token", F.col("doc_id").alias("b"), F.col("group").alias("group_b"), F.col("n_shingles").alias("n_b"), F.col("place").alias("place_b"))
     # What follows the first shared token in both sets bounds their overlap.
     most = F.least(F.col("n_shingles") - F.col("place"), F.col("n_b") - F.col("place_b"))
