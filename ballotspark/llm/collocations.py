@@ -30,7 +30,9 @@ TOP_PHRASES = 2_000
 #: Bytes of text that are sorted and counted at once.
 BLOCK_BYTES = 4 << 20
 #: Suffixes whose subtree is built at once.
-GROUP_SUFFIXES = 4_000_000
+GROUP_SUFFIXES = 1_000_000
+#: Leaves that a group takes in before it merges equal ones.
+MERGED_LEAVES = 500_000
 #: Lengthened prefixes that tasks are told about; in a corpus with more, groups grow instead.
 LONG_PREFIXES = 1_000_000
 #: Word pairs that a block reports as possibly too large for a group: those above this share of its words.
@@ -147,28 +149,41 @@ def _grouped_suffixes(docs: DataFrame, depth: int, groups: dict[str, int], long_
     return docs.mapInArrow(deal, "lang string, part long, words binary, leaves binary")
 
 
+def _merged(parts: list[np.ndarray], size: int) -> np.ndarray:
+    """Leaves of several blocks (a row per word of the suffix, then counts) with equal ones added up."""
+    rows = np.concatenate(parts, axis=1)
+    columns, counts = _leaves(list(rows[:-1]), size, rows[-1])
+    return np.vstack((*columns, counts))
+
+
 def _subtree(depth: int, min_count: int, long_prefixes):
-    """Builds a group's subtree and returns its frequent phrases of two words or more."""
-
-    def build(group: pa.Table) -> pa.Table:
-        numbers, parts = {b".": 0}, []
-        for words, leaves in zip(group.column("words").to_pylist(), group.column("leaves").to_pylist()):
-            own = np.fromiter((numbers.setdefault(word, len(numbers)) for word in words.split(b" ")), np.int64)
-            rows = np.frombuffer(leaves, np.int32).reshape(depth + 1, -1)
-            parts.append(np.vstack((own[rows[:depth]], rows[depth:])))
-        lang, names, rows = group.column("lang")[0].as_py(), list(numbers), np.concatenate(parts, axis=1)
-        columns, counts = _leaves(list(rows[:depth]), len(names), rows[depth])
-        phrases, totals = [], []
+    """Builds a group's subtree and returns its frequent phrases of two words or more.
+
+    Leaves are merged as they arrive, so that memory holds distinct suffixes and not all their occurrences.
+    """
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, parts, new = {b".": 0}, [np.zeros((depth + 1, 0), np.int64)], 0
+        for batch in batches:
+            lang = batch.column("lang")[0].as_py()
+            for words, leaves in zip(batch.column("words"), batch.column("leaves")):
+                own = np.fromiter((numbers.setdefault(word, len(numbers)) for word in words.as_py().split(b" ")), np.int64)
+                rows = np.frombuffer(leaves.as_buffer(), np.int32).reshape(depth + 1, -1)
+                parts.append(np.vstack((own[rows[:depth]], rows[depth:])))
+                new += rows.shape[1]
+                if new > max(MERGED_LEAVES, parts[0].shape[1]):
+                    parts, new = [_merged(parts, len(numbers))], 0
+        names, rows = list(numbers), _merged(parts, len(numbers))
+        del parts
         for length in range(2, depth + 1):
-            nodes, below = _leaves(columns[:length], len(names), counts)
+            nodes, below = _leaves(list(rows[:length]), len(names), rows[depth])
             kept = below >= min_count
             if length == 2:
                 # The subtree of a lengthened pair is spread over groups, so its parts are added up later.
                 kept |= np.isin(nodes[0] * len(names) + nodes[1], _numbers_of(long_prefixes.value.get(lang, ([], []))[1], numbers))
             kept &= nodes[-1] > 0
-            phrases += [b" ".join([names[i] for i in node]) for node in zip(*[n[kept].tolist() for n in nodes])]
-            totals.append(below[kept])
-        return pa.table([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(np.concatenate(totals))], ["lang", "phrase", "n"])
+            phrases = [b" ".join([names[i] for i in node]) for node in zip(*[n[kept].tolist() for n in nodes])]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(below[kept])], ["lang", "phrase", "n"])
 
     return build
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 SHINGLE_WORDS = 5
 _BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be divided out again modulo 2**64
+# Filled in by each task.  A plain dict travels to executors with the functions; functools.cache would need the package there.
+_REMEMBERED: dict = {}
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -18,29 +18,30 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@cache
 def _tables(letters_only: bool):
     """Marks of the bytes between words, and a random value per byte with A-Z equal to a-z."""
+    if letters_only in _REMEMBERED:
+        return _REMEMBERED[letters_only]
     space = np.zeros(256, bool)
     space[[0x20, *range(0x09, 0x0E)]] = True
     if letters_only:
         space[[c for c in range(128) if not chr(c).isalnum()]] = True
     codes = np.arange(256)
     codes[65:91] += 32
-    return space, mix(codes.astype(np.uint64) + np.uint64(1))
+    _REMEMBERED[letters_only] = space, mix(codes.astype(np.uint64) + np.uint64(1))
+    return _REMEMBERED[letters_only]
 
 
-@cache
-def _powers(size: int):
+def _powers_for(size: int):
+    size = max(1 << 14, 1 << (size - 1).bit_length())
+    if size in _REMEMBERED:
+        return _REMEMBERED[size]
     inverse = pow(_BASE, -1, 1 << 64)
     ones = np.ones(size, np.uint64)
     up, down = ones * np.uint64(_BASE), ones * np.uint64(inverse)
     up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
-
-
-def _powers_for(size: int):
-    return _powers(max(1 << 14, 1 << (size - 1).bit_length()))
+    _REMEMBERED[size] = np.cumprod(up), np.cumprod(down)
+    return _REMEMBERED[size]
 
 
 def word_hashes(data: bytes, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

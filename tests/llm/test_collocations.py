@@ -65,7 +65,9 @@ def test_longer_phrases_and_few_places(docs):
 
 
 def test_blocks_end_between_pieces(docs, monkeypatch):
+    # Leaves of many small blocks are merged many times.
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(collocations, "MERGED_LEAVES", 20)
     found = collocations.collocations(docs).collect()
     assert sorted(map(tuple, found)) == counted([(r.lang, r.text) for r in docs.collect()])
 
