@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 from collections.abc import Callable, Iterator, Mapping
 from itertools import chain
 
@@ -24,9 +25,10 @@ from ballotspark.llm.common import read_table, stored
 
 SEQUENCE_TOKENS = 2_048
 END_ID = 0
-#: Distinct words whose ids a task remembers, and how many it has encoded at once.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words whose ids a task remembers, how many it has encoded at once, and bytes of text that it splits at once.
+REMEMBERED_WORDS = 500_000
 ENCODED_WORDS = 10_000
+SPLIT_BYTES = 2 << 20
 
 
 def best_fit(documents: Mapping[int, int], room: int) -> list[tuple[int, int, int, int, int]]:
@@ -67,6 +69,25 @@ def best_fit(documents: Mapping[int, int], room: int) -> list[tuple[int, int, in
     return plan
 
 
+def _cut_at_spaces(text: bytes) -> Iterator[bytes]:
+    """``text`` in parts of about ``SPLIT_BYTES``, none of which ends within a word."""
+    at = 0
+    while at < len(text):
+        space = re.compile(rb"\s").search(text, at + SPLIT_BYTES)
+        stop = space.start() if space else len(text)
+        yield text[at:stop]
+        at = stop
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows with texts of about ``SPLIT_BYTES`` together; a longer text stands alone."""
+    sizes = np.array([len(text or b"") for text in batch.column("text").cast(pa.binary()).to_pylist()], np.int64)
+    block = np.cumsum(sizes) // SPLIT_BYTES + 0.5 * (sizes > SPLIT_BYTES)
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    for start, stop in zip(starts, [*starts[1:], len(sizes)]):
+        yield batch.slice(start, stop - start)
+
+
 def word_encoder(tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
     """Encodes lists of texts: all their ids in a row, and how many each text has.
 
@@ -76,13 +97,19 @@ def word_encoder(tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndar
     encode = lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     whole, *words = encode(["one two\n three", "one", "two", "three"])
     numbers: dict[bytes, int] = {}
-    ids, starts = np.empty(0, np.int64), np.zeros(1, np.int64)
+    ids, starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def by_text(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found = [np.array(encode([text.decode(errors="replace")])[0], np.int64) for text in texts]
         return np.concatenate([*found, np.empty(0, np.int64)]), np.array([len(f) for f in found], np.int64)
 
     def by_word(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if len(texts) == 1 and len(texts[0]) > SPLIT_BYTES:
+            parts = [words_of([part])[0] for part in _cut_at_spaces(texts[0])]
+            return np.concatenate(parts), np.array([sum(map(len, parts))], np.int64)
+        return words_of(texts)
+
+    def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         nonlocal ids, starts
         split = [text.split() for text in texts]
         if len(numbers) > REMEMBERED_WORDS:
@@ -93,7 +120,7 @@ def word_encoder(tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndar
         found, sizes = [ids], [np.diff(starts)]
         for at in range(0, len(new), ENCODED_WORDS):
             encoded = encode([word.decode(errors="replace") for word in new[at : at + ENCODED_WORDS]])
-            found.append(np.fromiter(chain.from_iterable(encoded), np.int64))
+            found.append(np.fromiter(chain.from_iterable(encoded), np.int32))
             sizes.append(np.fromiter(map(len, encoded), np.int64))
         ids, starts = np.concatenate(found), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
         used = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
@@ -118,7 +145,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_TOKE
         from tokenizers import Tokenizer
 
         encode = word_encoder(Tokenizer.from_str(definition.value))
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             ids, sizes = encode([text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()])
             ends = np.cumsum(sizes)
             data = np.insert(ids, ends, end_id).astype("<u4").tobytes()

@@ -49,9 +49,10 @@ TEXTS = ["One two  three\n", "", None, "ΑΣ ΌΣΟΣ é é ́x", "it's <|endof
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_words_encode_like_whole_texts(name, monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(packing, "SPLIT_BYTES", 100)
     tokenizer = Tokenizer.from_file(vocabulary(name))
     encode = packing.word_encoder(tokenizer)
-    for texts in (TEXTS, TEXTS[::-1], []):
+    for texts in (TEXTS, TEXTS[::-1], [], *[[text] for text in TEXTS]):
         ids, sizes = encode([(text or "").encode() for text in texts])
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert sizes.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
