@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import bisect
 import os
-import re
 from collections.abc import Callable, Iterator, Mapping
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,13 @@ END_ID = 0
 #: Distinct words whose ids a task remembers, how many it has encoded at once, and bytes of text that it splits at once.
 REMEMBERED_WORDS = 500_000
 ENCODED_WORDS = 10_000
-SPLIT_BYTES = 2 << 20
+SPLIT_BYTES = 4 << 20
+
+_BYTES = np.arange(256, dtype=np.uint8)
+_LETTERS = (_BYTES >= 97) & (_BYTES <= 122)
+_LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
+_SPACES = np.isin(_BYTES, list(b" \t\n\r\x0b\x0c"))
+_MARKS = np.isin(_BYTES, list(b".,;:!?"))
 
 
 def best_fit(documents: Mapping[int, int], room: int) -> list[tuple[int, int, int, int, int]]:
@@ -69,53 +75,48 @@ def best_fit(documents: Mapping[int, int], room: int) -> list[tuple[int, int, in
     return plan
 
 
-def _cut_at_spaces(text: bytes) -> Iterator[bytes]:
-    """``text`` in parts of about ``SPLIT_BYTES``, none of which ends within a word."""
-    at = 0
-    while at < len(text):
-        space = re.compile(rb"\s").search(text, at + SPLIT_BYTES)
-        stop = space.start() if space else len(text)
-        yield text[at:stop]
-        at = stop
-
-
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Neighbouring rows with texts of about ``SPLIT_BYTES`` together; a longer text stands alone."""
-    sizes = np.array([len(text or b"") for text in batch.column("text").cast(pa.binary()).to_pylist()], np.int64)
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     block = np.cumsum(sizes) // SPLIT_BYTES + 0.5 * (sizes > SPLIT_BYTES)
     starts = np.flatnonzero(np.diff(block, prepend=-1))
     for start, stop in zip(starts, [*starts[1:], len(sizes)]):
         yield batch.slice(start, stop - start)
 
 
+def _words(raw: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Words of UTF-8 text and where each begins; A-Z become a-z, and a punctuation mark after a letter begins a word."""
+    raw = _LOWER[raw]
+    solid = ~_SPACES[raw]
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1] | (_LETTERS[raw[:-1]] & _MARKS[raw[1:]])
+    offsets = np.append(np.cumsum(solid, dtype=np.int32)[begins] - 1, solid.sum()).astype(np.int32)
+    starts = np.flatnonzero(begins)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(raw[solid])]), starts
+
+
 def word_encoder(tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
     """Encodes lists of texts: all their ids in a row, and how many each text has.
 
-    Where the tokenizer drops white space, the ids of a text are those of its words, so each distinct word is
-    encoded once; otherwise whole texts are encoded.
+    Where the tokenizer drops white space and case and parts marks from words, the ids of a text are those of its
+    words, so each distinct word is encoded once; otherwise whole texts are encoded.
     """
     encode = lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    whole, *words = encode(["one two\n three", "one", "two", "three"])
+    whole, *words = encode(["One, two.\n THREE!", "one", ",", "two", ".", "three", "!"])
     numbers: dict[bytes, int] = {}
     ids, starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def by_text(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.array(encode([text.decode(errors="replace")])[0], np.int64) for text in texts]
-        return np.concatenate([*found, np.empty(0, np.int64)]), np.array([len(f) for f in found], np.int64)
+        found = [np.array(encode([text.decode(errors="replace")])[0], np.int32) for text in texts]
+        return np.concatenate([*found, np.empty(0, np.int32)]), np.array([len(f) for f in found], np.int64)
 
-    def by_word(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(texts) == 1 and len(texts[0]) > SPLIT_BYTES:
-            parts = [words_of([part])[0] for part in _cut_at_spaces(texts[0])]
-            return np.concatenate(parts), np.array([sum(map(len, parts))], np.int64)
-        return words_of(texts)
-
-    def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def numbers_of(words: list[bytes]) -> np.ndarray:
+        """Places of distinct words in ``starts``; the ids of new ones are added."""
         nonlocal ids, starts
-        split = [text.split() for text in texts]
         if len(numbers) > REMEMBERED_WORDS:
             numbers.clear()
             ids, starts = ids[:0], starts[:1]
-        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in numbers]
+        new = [word for word in words if word not in numbers]
         numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
         found, sizes = [ids], [np.diff(starts)]
         for at in range(0, len(new), ENCODED_WORDS):
@@ -123,11 +124,25 @@ def word_encoder(tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndar
             found.append(np.fromiter(chain.from_iterable(encoded), np.int32))
             sizes.append(np.fromiter(map(len, encoded), np.int64))
         ids, starts = np.concatenate(found), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
-        used = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
-        lengths = starts[used + 1] - starts[used]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        places = np.repeat(starts[used] - ends[:-1], lengths) + np.arange(ends[-1])
-        return ids[places], np.diff(ends[np.concatenate(([0], np.cumsum([len(words) for words in split]))).astype(np.int64)])
+        return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+
+    def by_word(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        raw = np.frombuffer(b"\n".join(texts), np.uint8)
+        ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
+        sizes, parts, at = np.zeros(len(texts), np.int64), [ids[:0]], 0
+        while at < len(raw):
+            stop = min(at + SPLIT_BYTES, len(raw))
+            while stop < len(raw) and not _SPACES[raw[stop]]:
+                stop += 1
+            words, begins = _words(raw[at:stop])
+            distinct = words.dictionary_encode()
+            used = numbers_of(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+            lengths = starts[used + 1] - starts[used]
+            before = np.cumsum(lengths) - lengths
+            parts.append(ids[np.repeat(starts[used] - before, lengths) + np.arange(lengths.sum())])
+            sizes += np.bincount(np.searchsorted(ends, begins + at, side="right"), lengths, len(texts)).astype(np.int64)
+            at = stop
+        return np.concatenate(parts), sizes
 
     return by_word if whole == list(chain.from_iterable(words)) else by_text
 
@@ -220,5 +235,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, room: int = SEQUENCE_TO
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Places of all documents in training sequences, with a checksum of their ids."""
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = pack_documents(read_table(spark, folder, "documents"), vocabulary)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    # The ids stay in the stored table: finding places takes only lengths.
+    pieces = stored(token_pieces(read_table(spark, folder, "documents"), vocabulary), "token-pieces")
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
