@@ -28,7 +28,7 @@ MIN_COUNT = 10
 COVERED_PERCENT = 50
 TOP_PHRASES = 2_000
 #: Bytes of text that are sorted and counted at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Suffixes whose subtree is built at once.
 GROUP_SUFFIXES = 1_000_000
 #: Leaves that a group takes in before it merges equal ones.
