@@ -211,7 +211,7 @@ FROM h
 EARTH_RADIUS_KM = 6371.0088
 
 
-def _haversine_km(lat1, lon1, lat2, lon2) -> F.Column:
+def haversine_km(lat1, lon1, lat2, lon2) -> F.Column:
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi, dlmb = p2 - p1, F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
@@ -236,7 +236,7 @@ def vote_distance_km(votes: DataFrame, users: DataFrame, areas: DataFrame) -> Da
         .join(cast_at, "vote_area_id")
         .join(home_at, "user_area_id")
         .select("vote_id", "vote_area_id", "user_area_id",
-                _haversine_km("vlat", "vlon", "hlat", "hlon").alias("distance_km"))
+                haversine_km("vlat", "vlon", "hlat", "hlon").alias("distance_km"))
     )
 
 

@@ -8,8 +8,8 @@ import os
 
 import pytest
 
-from ballotspark.operators import ballots, changes, integrity, monitoring, tally
-from ballotspark.plans import audits, results
+from ballotspark.operators import ballots, changes, conduct, history, integrity, monitoring, races, tally
+from ballotspark.plans import audits, results, reviews
 from ballotspark.streaming import jobs as streams
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -62,6 +62,11 @@ CASES = [
     (audits.vote_distance_km, monitoring.VOTE_DISTANCE_KM_SQL),
     (audits.vote_rate_anomalies, monitoring.VOTE_RATE_ANOMALIES_SQL),
     (results.results_after_changes, tally.RESULTS_AFTER_CHANGES_SQL),
+    (reviews.ballot_history, history.BALLOT_HISTORY_SQL),
+    (reviews.canvass_reconciliation, history.CANVASS_RECONCILIATION_SQL),
+    (reviews.contested_races, races.CONTESTED_RACES_SQL),
+    (reviews.impossible_travel, conduct.IMPOSSIBLE_TRAVEL_SQL),
+    (reviews.multi_account_voters, conduct.MULTI_ACCOUNT_VOTERS_SQL),
     (streams.stream_results, tally.ELECTION_RESULTS_SQL),
     (streams.stream_invalid_votes, ballots.INVALID_VOTES_REPORT_SQL),
     (streams.stream_apply_changes, changes.APPLY_CHANGES_SQL),
