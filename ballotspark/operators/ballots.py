@@ -36,6 +36,12 @@ def valid_votes(votes: DataFrame) -> DataFrame:
     return votes.where(F.col("is_valid") == F.lit(True)).select(*VOTE_COLUMNS)
 
 
+REPEAT_VOTERS_SQL = """
+SELECT DISTINCT * FROM votes WHERE vote_id IS NOT NULL AND user_id IN (
+  SELECT user_id FROM votes WHERE vote_id IS NOT NULL GROUP BY user_id HAVING count(DISTINCT vote_id) > 1)
+"""
+
+
 VALID_VOTES_SQL = "SELECT * FROM votes WHERE is_valid"
 
 

@@ -70,6 +70,7 @@ CASES = [
     (streams.stream_results, tally.ELECTION_RESULTS_SQL),
     (streams.stream_invalid_votes, ballots.INVALID_VOTES_REPORT_SQL),
     (streams.stream_apply_changes, changes.APPLY_CHANGES_SQL),
+    (streams.stream_repeat_voters, ballots.REPEAT_VOTERS_SQL),
     (streams.stream_area_summary, monitoring.AREA_SUMMARY_SQL),
     (streams.stream_vote_rates, monitoring.VOTE_RATE_ANOMALIES_SQL),
 ]

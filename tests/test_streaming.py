@@ -200,3 +200,24 @@ def test_rates_and_anomaly_streams_resume(spark, source, tmp_path):
     got = spark.read.parquet(str(tmp_path / "sink")).select(*jobs.STREAM_ANOMALY_COLUMNS).collect()
     want = jobs.flag_stream(votes, source["users"], model).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_second_ballot_is_revealed_in_its_own_batch(spark, tmp_path):
+    first = [("a", "v1", 1), ("b", "v2", 1), ("a", "v1", 1), ("a", "v1", 2), ("c", "v3", None), (None, "v4", 1), ("d", None, 1), ("e", "v8", 1), ("e", "v9", 1)]
+    second = [("a", "v5", 1), ("b", "v2", 1), ("c", "v3", 4)]
+    third = [("a", "v5", 1), ("a", "v6", 1), ("b", "v7", 1)]
+    time = F.lit("2026-11-03 10:00:00.123456").cast("timestamp_ntz")
+    target, seen = tmp_path / "votes.parquet", []
+    for number, rows in enumerate([first, second, third]):
+        # Each batch is a run of its own from the checkpoint, as after a stop.
+        batch = spark.createDataFrame(rows, "user_id string, vote_id string, candidate_id long").select(
+            "vote_id", "user_id", "candidate_id", F.lit(1).cast("long").alias("area_id"), time.alias("vote_time"), F.lit(None).cast("boolean").alias("is_valid"))
+        batch.coalesce(1).write.mode("append").parquet(str(target))
+        run_available(jobs.start_stream_repeat_voters(table_stream(spark, str(tmp_path), "votes"), str(tmp_path / "held"), str(tmp_path / "ckpt")))
+        found = spark.read.schema(schemas.VOTES).parquet(str(tmp_path / "held"))
+        assert found.where(F.col("vote_time") != time).count() == 0
+        seen.append(sorted((r.user_id, r.vote_id, r.candidate_id) for r in found.collect()))
+    repeats = [("e", "v8", 1), ("e", "v9", 1)]
+    assert seen[0] == repeats
+    assert seen[1] == [("a", "v1", 1), ("a", "v1", 2), ("a", "v5", 1), *repeats]
+    assert seen[2] == [("a", "v1", 1), ("a", "v1", 2), ("a", "v5", 1), ("a", "v6", 1), ("b", "v2", 1), ("b", "v7", 1), *repeats]
