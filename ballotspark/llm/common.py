@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+#: Where ``stored`` notes the tables it makes, while ``noting_scratch`` is in force.
+_noted: list[str] | None = None
+
+
+@contextmanager
+def noting_scratch(tables: list[str]) -> Iterator[None]:
+    """Add the path of every scratch table made within this block to ``tables``."""
+    global _noted
+    before, _noted = _noted, tables
+    try:
+        yield
+    finally:
+        _noted = before
+
+
+def release_scratch(spark: SparkSession, tables: list[str]) -> None:
+    """Delete scratch tables noted earlier by this process, once nothing reads them any more."""
+    while tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back, which cuts its lineage."""
     path = scratch_path(df.sparkSession, "llm", name, unique=True)
+    if _noted is not None:
+        _noted.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -1,7 +1,7 @@
 """Benchmark decontamination with a distributed positional inverted index.
 
 Benchmark items are cut into phrases of 13 words.  For every phrase the index
-lists the positions of its two rarest terms in the corpus; shifted by the
+stores the positions of its two rarest terms in the corpus; shifted by the
 terms' offsets, the lists meet only where the phrase can start, and the other words
 are then compared there.  Everything runs on built-in functions.
 """
@@ -42,12 +42,11 @@ def benchmark_phrases(items: DataFrame, phrase_words: int = PHRASE_WORDS) -> Dat
     )
 
 
-def positional_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Stored postings (doc_id, position, term) of the terms in ``vocabulary`` (term), positions from 0."""
+def postings(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Places (doc_id, position, term) of the terms in the stored table ``vocabulary`` (term), positions from 0."""
     # Lower-casing a short word in full is cheap and keeps equal words equal, so it serves to find candidates.
     tokens = docs.select("doc_id", F.posexplode(_raw_words(F.col("text"))).alias("position", "word"))
-    terms = broadcast_if_small(stored(vocabulary.distinct(), "vocabulary"))
-    return stored(tokens.select("doc_id", "position", F.lower("word").alias("term")).join(terms, "term"), "postings")
+    return tokens.select("doc_id", "position", F.lower("word").alias("term")).join(broadcast_if_small(vocabulary), "term")
 
 
 def find_phrases(docs: DataFrame, phrases: DataFrame, near_share: float = 0.8) -> DataFrame:
@@ -60,8 +59,8 @@ def find_phrases(docs: DataFrame, phrases: DataFrame, near_share: float = 0.8) -
     """
     phrases = stored(phrases.withColumn("phrase_id", F.xxhash64("phrase")), "phrases")
     terms = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "word")).withColumn("term", F.lower("word"))
-    index = positional_index(docs, terms.select("term"))
-    frequency = index.groupBy("term").agg(F.count("*").alias("n"))
+    # Terms are counted before any place is stored: most of them are too common to be looked up.
+    frequency = postings(docs, stored(terms.select("term").distinct(), "vocabulary")).groupBy("term").agg(F.count("*").alias("n"))
     ranked = F.array_sort(F.collect_list(F.struct("n", "term", "offset")))
     rarest = (
         terms.join(frequency, "term", "left")
@@ -72,10 +71,11 @@ def find_phrases(docs: DataFrame, phrases: DataFrame, near_share: float = 0.8) -
         .select("phrase_id", F.size("rarest").alias("lists"), F.explode("rarest").alias("r"))
         .select("phrase_id", "lists", "r.term", "r.offset")
     )
-    rarest = broadcast_if_small(stored(rarest, "rarest-terms"))
+    rarest = stored(rarest, "rarest-terms")
+    index = stored(postings(docs, stored(rarest.select("term").distinct(), "indexed-terms")), "postings")
     # Lists shifted by their term's offset meet where a phrase may start.
     starts = (
-        index.join(rarest, "term")
+        index.join(broadcast_if_small(rarest), "term")
         .groupBy("doc_id", "phrase_id", (F.col("position") - F.col("offset") + 1).alias("start"))
         .agg(F.count("*").alias("met"), F.first("lists").alias("lists"))
         .where("met >= lists and start >= 1")
