@@ -8,6 +8,7 @@ over tables bounded by the election's time span, not by the ballot count.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -278,6 +279,40 @@ SELECT area_id, hour_start, ballots, mean, stddev FROM s WHERE ballots > mean +
 """
 
 
+def usual_shares(votes: DataFrame, start: dt.datetime) -> DataFrame:
+    """Each area's part of all ballots cast before ``start``."""
+    earlier = votes.where(F.col("area_id").isNotNull() & (F.col("vote_time") < F.lit(start).cast("timestamp_ntz")))
+    per_area = earlier.groupBy("area_id").agg(F.count(F.lit(1)).alias("ballots"))
+    # One row per area.
+    return per_area.select("area_id", (F.col("ballots") / F.sum("ballots").over(Window.partitionBy())).alias("usual_share"))
+
+
+def rate_alerts(hourly: DataFrame, shares: DataFrame) -> DataFrame:
+    """Area-hours with more ballots than the area's usual share of that hour's ballots, by over three times its square root.
+
+    An area without a usual share expects no ballots.
+    """
+    national = hourly.groupBy("hour_start").agg(F.sum("ballots").alias("_national"))
+    share = F.coalesce("usual_share", F.lit(0.0))
+    return (
+        hourly.join(national, "hour_start").join(shares, "area_id", "left")
+        .select("area_id", "hour_start", "ballots", share.alias("usual_share"), (share * F.col("_national")).alias("expected"))
+        .where(F.col("ballots") > F.col("expected") + 3 * F.sqrt("expected"))
+    )
+
+
+#: For ballots from 2026-11-03 on.
+RATE_ALERTS_SQL = """
+WITH b AS (SELECT area_id, vote_time, date_trunc('hour', vote_time) AS hour_start FROM votes
+           WHERE area_id IS NOT NULL AND vote_time IS NOT NULL),
+s AS (SELECT area_id, count(*) / sum(count(*)) OVER () AS share FROM b WHERE vote_time < TIMESTAMP '2026-11-03' GROUP BY 1),
+h AS (SELECT area_id, hour_start, count(*) AS ballots FROM b WHERE vote_time >= TIMESTAMP '2026-11-03' GROUP BY 1, 2),
+e AS (SELECT h.*, coalesce(share, 0) AS share, coalesce(share, 0) * sum(ballots) OVER (PARTITION BY hour_start) AS expected
+      FROM h LEFT JOIN s ON h.area_id = s.area_id)
+SELECT area_id, hour_start, ballots, share::DOUBLE, expected::DOUBLE FROM e WHERE ballots > expected + 3 * sqrt(expected)
+"""
+
+
 def approx_distinct_voters_by_area(votes: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct voters per ballot area (relative sd 1% by default)."""
     return (

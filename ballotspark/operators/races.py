@@ -1,4 +1,4 @@
-"""Each area's race: which ballots to recheck by hand, and whether disputed ones could change the winner."""
+"""Each area's race: how its lead changed, which ballots to recheck by hand, and whether disputed ones could change the winner."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotspark.functions import uniform
+from ballotspark.functions.columns import epoch_micros
+from ballotspark.operators.succession import with_next
 from ballotspark.sources.tables import stored
 
 #: Ballots to draw per unit of 1 / margin, for each factor of e by which the risk is lowered.
@@ -118,3 +120,59 @@ r AS (
 )
 SELECT area_id, candidate_id, total, second, total - second, disputed, disputed >= total - second FROM r WHERE place = 1
 """
+
+
+def lead_changes(votes: DataFrame, candidates: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Every moment at which another candidate took the lead of an area's race, the first leader included.
+
+    Valid ballots for known candidates count as they stand, those of one vote_time together.  The leader has
+    more votes than every other candidate; while the highest total is shared, the last leader stays.
+
+    A candidate who takes the lead is the first to reach some total, and alone in doing so.  So the candidates' running
+    totals are grouped by area and total, which spreads a large race over all tasks.  Running totals are counted
+    by minute first, so that a candidate with very many ballots is spread too.
+    """
+    races = candidates.select("candidate_id", "area_id").where(F.col("area_id").isNotNull())
+    cast = (
+        votes.where(F.col("is_valid") & F.col("vote_id").isNotNull() & F.col("vote_time").isNotNull())
+        .select("candidate_id", "vote_time", F.floor(epoch_micros("vote_time") / 60_000_000).alias("_minute")).join(races, "candidate_id")
+    )
+    so_far = F.sum("n").over(Window.partitionBy("candidate_id").orderBy("_minute"))
+    minutes = cast.groupBy("candidate_id", "_minute").agg(F.count(F.lit(1)).alias("n")).select("candidate_id", "_minute", (so_far - F.col("n")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("candidate_id", "_minute").orderBy("vote_time"))
+    running = cast.join(minutes, ["candidate_id", "_minute"]).withColumn("total_votes", F.col("_before") + within)
+
+    first = F.min(F.struct("vote_time", "candidate_id"))
+    first_by_largest_id = F.min(F.struct("vote_time", (-F.col("candidate_id")).alias("minus_id")))
+    reached = running.groupBy("area_id", "total_votes").agg(first.alias("first"), (first["candidate_id"] == -first_by_largest_id["minus_id"]).alias("alone"))
+    leaders = (
+        reached.groupBy("area_id", F.col("first.vote_time").alias("lead_time"))
+        .agg(F.max(F.struct("total_votes", F.col("first.candidate_id").alias("candidate_id"), "alone")).alias("top"))
+        .where("top.alone").select("area_id", "lead_time", "top.candidate_id", "top.total_votes", (-F.col("top.total_votes")).alias("_back"))
+    )
+    # In descending order of totals, the next row is the leader before.
+    changed = with_next(leaders, "area_id", ["_back"], ["candidate_id"], ranges).withColumn("previous_id", F.col("next.candidate_id"))
+    return (
+        changed.where(~F.col("previous_id").eqNullSafe(F.col("candidate_id"))).join(candidates.select("candidate_id", "name"), "candidate_id")
+        .select("area_id", "lead_time", "candidate_id", "name", "total_votes", "previous_id")
+    )
+
+
+LEAD_CHANGES_SQL = """
+WITH b AS (
+  SELECT c.area_id, c.candidate_id, v.vote_time FROM votes v JOIN candidates c ON v.candidate_id = c.candidate_id
+  WHERE v.is_valid AND v.vote_id IS NOT NULL AND v.vote_time IS NOT NULL AND c.area_id IS NOT NULL
+),
+t AS (
+  SELECT m.area_id, m.vote_time, b.candidate_id, count(*) AS total
+  FROM (SELECT DISTINCT area_id, vote_time FROM b) m JOIN b ON b.area_id = m.area_id AND b.vote_time <= m.vote_time GROUP BY ALL
+),
+top AS (SELECT *, max(total) OVER w AS highest FROM t WINDOW w AS (PARTITION BY area_id, vote_time)),
+l AS (
+  SELECT area_id, vote_time, min(candidate_id) AS candidate_id, min(total) AS total FROM top WHERE total = highest
+  GROUP BY area_id, vote_time HAVING count(*) = 1
+),
+p AS (SELECT *, lag(candidate_id) OVER (PARTITION BY area_id ORDER BY vote_time) AS previous_id FROM l)
+SELECT p.area_id, p.vote_time, p.candidate_id, c.name, p.total, p.previous_id
+FROM p JOIN candidates c ON p.candidate_id = c.candidate_id WHERE p.previous_id IS DISTINCT FROM p.candidate_id
+"""

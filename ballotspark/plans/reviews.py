@@ -36,6 +36,10 @@ def contested_races(spark: SparkSession, source_dir: str) -> DataFrame:
     return races.contested_races(*_tables(spark, source_dir, "votes", "users", "candidates"))
 
 
+def lead_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return races.lead_changes(*_tables(spark, source_dir, "votes", "candidates"))
+
+
 def impossible_travel(spark: SparkSession, source_dir: str, max_speed: float = conduct.MAX_SPEED_KMH) -> DataFrame:
     return conduct.impossible_travel(*_tables(spark, source_dir, "votes", "users", "areas"), max_speed=max_speed)
 

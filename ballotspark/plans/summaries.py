@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ballotspark.functions.columns import epoch_start
 from ballotspark.operators import summaries
-from ballotspark.operators.iforest import IsolationForestModel
-from ballotspark.plans.outliers import features, fit_forest
+from ballotspark.operators.ballots import FEATURE_COLUMNS
+from ballotspark.operators.iforest import IsolationForest, IsolationForestModel
+from ballotspark.plans.outliers import SEED, features, fit_forest
 from ballotspark.sources.tables import read_source, scratch_path
 
 ELECTION_DAY = dt.datetime(2026, 11, 3)
@@ -65,3 +66,37 @@ def outliers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = features(spark, source_dir)
     fit_forest(rows).save(f"{root}/model")
     return score_days(IsolationForestModel.load(f"{root}/model"), with_vote_day(rows), root)
+
+
+def refit_with_day(rows: DataFrame, root: str, day: dt.date, seed: int = SEED) -> IsolationForestModel:
+    """Refit the outlier model with the ballots of one more day, and save it in place of the last one.
+
+    ``rows`` are that day's model rows.  Of earlier days only the training sample and the number of rows are read, which
+    are stored per day under ``root``.  Days are added in order; adding the last one again replaces it.
+    """
+    spark = rows.sparkSession
+    forest = IsolationForest(FEATURE_COLUMNS, num_trees=100, max_samples=256, contamination=0.05, seed=seed)
+    today = forest.sample(rows)
+    counts = f"{root}/counts"
+    rows.dropna(subset=FEATURE_COLUMNS).agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{counts}/day={day}")
+    totals = spark.read.schema("n long, day date").parquet(counts).where(F.col("day") <= F.lit(day))
+    n, before = totals.agg(F.sum("n"), F.max(F.when(F.col("day") < F.lit(day), F.col("day")))).first()
+    if before is not None:
+        today = forest.merge_samples(today, spark.read.schema(today.schema).parquet(f"{root}/sample/day={before}"))
+    today.write.mode("overwrite").parquet(f"{root}/sample/day={day}")
+    model = forest.fit_sample(spark.read.schema(today.schema).parquet(f"{root}/sample/day={day}"), n)
+    model.save(f"{root}/model")
+    return model
+
+
+def iforest_daily_refit(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
+    """Scores of all ballots by the model refitted day by day, and by one fitted once on all days."""
+    root = scratch_path(spark, "iforest_daily_refit", unique=True)
+    rows = _replace_days(with_vote_day(features(spark, source_dir).dropna(subset=FEATURE_COLUMNS)), f"{root}/rows")
+    # One entry per calendar day.
+    for (day,) in sorted(rows.select("vote_day").distinct().collect()):
+        refit_with_day(rows.where(F.col("vote_day") == F.lit(day)), root, day, seed)
+    if rows.isEmpty():
+        return rows.select("vote_id", F.lit(0.0).alias("raw_daily"), F.lit(0.0).alias("raw_at_once"))
+    daily, at_once = IsolationForestModel.load(f"{root}/model"), fit_forest(rows, seed)
+    return rows.select("vote_id", daily.raw_score_column(rows).alias("raw_daily"), at_once.raw_score_column(rows).alias("raw_at_once"))

@@ -6,6 +6,7 @@ result table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,7 +22,7 @@ from ballotspark.operators import ballots, changes, monitoring, tally
 from ballotspark.operators.iforest import IsolationForestModel
 from ballotspark.plans.outliers import features, fit_forest
 from ballotspark.sources import schemas
-from ballotspark.sources.tables import conform, read_source, scratch_path
+from ballotspark.sources.tables import conform, cut_lineage, read_source, scratch_path
 from ballotspark.streaming.sources import run_available, table_stream
 
 
@@ -342,3 +343,67 @@ def stream_vote_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/flags")
 
 
+# Rate alerts against a stored baseline ------------------------------------------------
+
+ELECTION_DAY = dt.datetime(2026, 11, 3)
+OPEN_FOR = dt.timedelta(days=3)
+_HOURS = "area_id long, hour_start timestamp_ntz, ballots long"
+
+
+def start_stream_rate_alerts(votes_stream: DataFrame, shares: DataFrame, root: str, checkpoint: str, start: dt.datetime = ELECTION_DAY,
+                             available_now: bool = True) -> StreamingQuery:
+    """Alert when an area's hourly ballots exceed its usual share of them.
+
+    Each micro-batch appends the alerts for the hours it touches to ``alerts``.  Counts of an hour stay open until three
+    days after it, by the newest vote_time seen; then they move to ``closed`` and later ballots go to ``late``.
+    A watermark of Spark's own would drop those instead of keeping them, so the open hours are a
+    small table per batch.  A repeated batch starts from the same predecessor and replaces its own tables.
+    """
+    spark = votes_stream.sparkSession
+    cast = votes_stream.where(F.col("area_id").isNotNull() & (F.col("vote_time") >= F.lit(start).cast("timestamp_ntz")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        earlier = _area_totals(spark, root, batch_id)
+        newest = batch.select(F.max("vote_time").alias("newest"))
+        if earlier is not None:
+            newest = newest.union(earlier.select(F.max("newest")))
+        newest = newest.agg(F.max("newest")).first()[0]
+        if newest is not None:
+            limit = F.lit(newest - OPEN_FOR).cast("timestamp_ntz")
+            batch.where(F.col("vote_time") < limit).write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
+            fresh = batch.where(F.col("vote_time") >= limit).groupBy("area_id", truncate_to_hour("vote_time").alias("hour_start")).agg(F.count(F.lit(1)).alias("ballots"))
+            hours = fresh if earlier is None else fresh.unionByName(earlier.drop("newest"))
+            hours = cut_lineage(hours.groupBy("area_id", "hour_start").agg(F.sum("ballots").alias("ballots")))
+            touched = fresh.select("hour_start").distinct()
+            monitoring.rate_alerts(hours, shares).join(touched, "hour_start", "left_semi").write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
+            past = F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= limit
+            hours.where(past).write.mode("overwrite").parquet(f"{root}/closed/batch={batch_id}")
+            still_open = hours.where(~past).withColumn("newest", F.lit(newest).cast("timestamp_ntz"))
+            still_open.write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}")
+            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/commits")
+        batch.unpersist()
+
+    return _writer(cast, checkpoint, available_now).foreachBatch(publish).start()
+
+
+def rate_alerts_so_far(spark: SparkSession, root: str, shares: DataFrame) -> DataFrame:
+    """Alerts over all ballots that the stream has read, late ones included."""
+    last = _committed(spark, root)
+    if last is None:
+        return monitoring.rate_alerts(spark.createDataFrame([], _HOURS), shares)
+    done = F.col("batch") <= last
+    closed = spark.read.schema(f"{_HOURS}, batch long").parquet(f"{root}/closed").where(done).drop("batch")
+    late = spark.read.schema(T.StructType([*schemas.VOTES.fields, T.StructField("batch", T.LongType())])).parquet(f"{root}/late").where(done)
+    hours = closed.union(spark.read.schema(_HOURS).parquet(f"{root}/totals/batch={last}")).union(
+        late.select("area_id", truncate_to_hour("vote_time"), F.lit(1).cast("long")))
+    return monitoring.rate_alerts(hours.groupBy("area_id", "hour_start").agg(F.sum("ballots").alias("ballots")), shares)
+
+
+def stream_rate_alerts(spark: SparkSession, source_dir: str, start: dt.datetime = ELECTION_DAY) -> DataFrame:
+    """Store the usual shares, then read the ballots from ``start`` on as a stream."""
+    root = scratch_path(spark, "stream_rate_alerts", unique=True)
+    monitoring.usual_shares(read_source(spark, source_dir, "votes"), start).write.parquet(f"{root}/usual_shares")
+    shares = spark.read.schema("area_id long, usual_share double").parquet(f"{root}/usual_shares")
+    run_available(start_stream_rate_alerts(table_stream(spark, source_dir, "votes"), shares, f"{root}/state", f"{root}/checkpoint", start))
+    return rate_alerts_so_far(spark, f"{root}/state", shares)

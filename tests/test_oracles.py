@@ -64,6 +64,8 @@ CASES = [
     (results.results_after_changes, tally.RESULTS_AFTER_CHANGES_SQL),
     (reviews.ballot_history, history.BALLOT_HISTORY_SQL),
     (reviews.canvass_reconciliation, history.CANVASS_RECONCILIATION_SQL),
+    (reviews.lead_changes, races.LEAD_CHANGES_SQL),
+    (streams.stream_rate_alerts, monitoring.RATE_ALERTS_SQL),
     (reviews.contested_races, races.CONTESTED_RACES_SQL),
     (reviews.impossible_travel, conduct.IMPOSSIBLE_TRAVEL_SQL),
     (reviews.multi_account_voters, conduct.MULTI_ACCOUNT_VOTERS_SQL),

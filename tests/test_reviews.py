@@ -96,3 +96,14 @@ def test_travel_of_a_very_frequent_voter(spark, folder):
     one, many = (conduct.impossible_travel(hot, users, areas, ranges=n) for n in (1, 16))
     assert one.where(F.col("user_id") == voter).count() > 10
     assert Counter(one.collect()) == Counter(many.collect())
+
+
+def test_lead_stays_while_the_highest_total_is_shared(spark):
+    # One race: 1 leads, 2 draws level and passes within one moment, then both gain at once and 3 ties late.
+    cast = [(1, 0), (2, 1), (1, 2), (2, 3), (2, 3), (1, 4), (1, 5), (2, 5), (3, 5), (2, 6), (1, 6), (1, 7)]
+    votes = spark.createDataFrame([(f"v{i}", c, t) for i, (c, t) in enumerate(cast)], "vote_id string, candidate_id long, t long").select(
+        "vote_id", "candidate_id", F.timestamp_add("MINUTE", F.col("t"), F.lit("2026-11-03 08:00:00").cast("timestamp_ntz")).alias("vote_time"), F.lit(True).alias("is_valid"))
+    candidates = spark.createDataFrame([(1, "A", 1), (2, "B", 1), (3, "C", 1)], "candidate_id long, name string, area_id long")
+    for ranges in (1, 5):
+        found = sorted((r.lead_time.minute, r.candidate_id, r.total_votes, r.previous_id) for r in races.lead_changes(votes, candidates, ranges).collect())
+        assert found == [(0, 1, 1, None), (3, 2, 3, 1), (7, 1, 6, 2)]

@@ -1,5 +1,6 @@
 """Streams equal batch, also after a stop and a restart from the checkpoint."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -13,6 +14,7 @@ from ballotspark.sources import schemas
 from ballotspark.sources.tables import read_source
 from ballotspark.streaming import jobs
 from ballotspark.streaming.sources import run_available, table_stream
+from tests.oracle import assert_same
 
 
 def split(df, folder, name, parts, salt="split"):
@@ -221,3 +223,18 @@ def test_second_ballot_is_revealed_in_its_own_batch(spark, tmp_path):
     assert seen[0] == repeats
     assert seen[1] == [("a", "v1", 1), ("a", "v1", 2), ("a", "v5", 1), *repeats]
     assert seen[2] == [("a", "v1", 1), ("a", "v1", 2), ("a", "v5", 1), ("a", "v6", 1), ("b", "v2", 1), ("b", "v7", 1), *repeats]
+
+
+def test_rate_alerts_do_not_depend_on_the_order_of_arrival(spark, tmp_path, sf0001):
+    start = dt.datetime(2026, 10, 24)
+    votes = read_source(spark, sf0001, "votes")
+    shares = monitoring.usual_shares(votes, start).persist()
+    # The last days arrive first, so that ballots of the first days are late.
+    day = F.dayofyear("vote_time") % 3
+    for i, part in enumerate((2, 0, 1)):
+        votes.where(day == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "votes.parquet"))
+        run_available(jobs.start_stream_rate_alerts(table_stream(spark, str(tmp_path), "votes"), shares, str(tmp_path / "state"), str(tmp_path / "ckpt"), start))
+        last = spark.read.parquet(str(tmp_path / "state" / "totals" / f"batch={i}"))
+        assert last.where("hour_start < newest - INTERVAL 73 HOURS").count() == 0
+    assert spark.read.parquet(str(tmp_path / "state" / "late")).count() > 0
+    assert_same(jobs.rate_alerts_so_far(spark, str(tmp_path / "state"), shares), monitoring.RATE_ALERTS_SQL.replace("2026-11-03", "2026-10-24"), sf0001)

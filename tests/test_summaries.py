@@ -1,13 +1,17 @@
 """Stored summaries answer like the ballots and scores that they were made from."""
 
 import datetime as dt
+import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ballotspark.operators import summaries as operators
+from ballotspark.operators.iforest import IsolationForest
 from ballotspark.plans import outliers, summaries
 from ballotspark.sources.tables import read_source
+from tests.conftest import data_root
 
 
 def test_periods_from_hourly_summaries(spark, sf001, tmp_path):
@@ -54,3 +58,21 @@ def test_daily_cut_offs(spark, sf001, tmp_path):
     for day, offset in first:
         own = summaries.score_days(model, rows.where(F.col("vote_day") == day), str(tmp_path / "daily"))
         assert [r.offset for r in own.select("offset").distinct().collect()] == [offset]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_a_model_refitted_daily_scores_like_one_fitted_at_once(spark, name):
+    folder = os.path.join(data_root(), name)
+    scores = summaries.iforest_daily_refit(spark, folder).persist()
+    assert scores.count() == outliers.features(spark, folder).count() > 0
+    assert scores.where("raw_daily <=> raw_at_once and raw_daily is not null").count() == scores.count()
+
+
+def test_samples_of_days_merge_to_the_sample_of_all(spark):
+    # 4,000 rows, one of them many times; the forest draws from 320.
+    rows = spark.range(4_000).select(F.when(F.col("id") < 1_500, 7).otherwise(F.col("id")).cast("double").alias("x"))
+    forest = IsolationForest(["x"], num_trees=10, max_samples=32)
+    parts = [forest.sample(rows.where(F.pmod("x", F.lit(3)) == i).repartition(i + 1)) for i in range(3)]
+    merged = forest.merge_samples(forest.merge_samples(parts[2], parts[0]), parts[1])
+    assert merged.count() == 320
+    assert sorted(merged.collect()) == sorted(forest.sample(rows).collect())
