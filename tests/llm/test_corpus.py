@@ -207,6 +207,48 @@ def test_every_passage_of_a_chain_is_found(spark):
     assert found == {(0, 0, 60), (0, 90, 150), (0, 156, 216), (1, 0, 60), (1, 90, 150), (1, 150, 210)}
 
 
+def test_partners_are_found_behind_holders_of_half_a_passage(spark):
+    texts = []
+    for pair in range(30):
+        passage = prose(1_000 + pair, 70)
+        parts = [passage[:35], passage[35:], passage, passage]
+        texts.append([prose(2_000 + 10 * pair + i, 40) + part + prose(3_000 + 10 * pair + i, 20) for i, part in enumerate(parts)])
+    # All halves come before the whole passages.
+    rows = [(100 * i + pair, " ".join(group[i])) for pair, group in enumerate(texts) for i in range(4)]
+    found = {(r.doc_id, r.start, r.end) for r in shared_passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(100 * i + pair, 40, 110) for i in (2, 3) for pair in range(30)}
+
+
+def test_second_copy_of_a_passage_in_one_document(spark):
+    passage = prose(80, 60)
+    texts = [prose(81, 30) + passage + prose(82, 30) + passage, passage + prose(83, 9), ["a"] * 3_000, ["a"] * 60]
+    found = {(r.doc_id, r.start, r.end) for r in shared_passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()}
+    assert {(0, 30, 90), (0, 120, 180), (1, 0, 60)} == {row for row in found if row[0] < 2} and {2, 3} <= {row[0] for row in found}
+
+
+def test_every_repeated_run_of_words_is_found(spark):
+    # Every word that lies in 50 equal words of another document, by brute force over all windows.
+    draw, pool = random.Random(9), [prose(90 + i, 120) for i in range(6)]
+    texts = []
+    for i in range(60):
+        words = []
+        for _ in range(3):
+            source, at = draw.choice(pool), draw.randrange(60)
+            words += prose(500 + 7 * i + len(words), draw.randint(5, 40)) + source[at : at + draw.randint(30, 60)]
+        texts.append(words)
+    holders, covered = {}, set()
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            holders.setdefault(tuple(words[at : at + 50]), set()).add(i)
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            if len(holders[tuple(words[at : at + 50])]) > 1:
+                covered |= {(i, at + k) for k in range(50)}
+    rows = shared_passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    found = {(r.doc_id, at) for r in rows for at in range(r.start, r.end)}
+    assert len(covered) > 1_000 and len(covered - found) <= 0.02 * len(covered)
+
+
 def test_license_notice_with_a_changed_word(spark):
     text = "é x\nLicensed under the apache license version 2.0\nThis works is licensed under the GNU General Public License, version 3."
     rows = licenses.scan_licenses(spark.createDataFrame([(1, text), (2, None), (3, "no terms")], "doc_id long, text string")).collect()
