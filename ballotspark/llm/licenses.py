@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -9,40 +10,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotspark.llm.common import read_table
+from ballotspark.llm.license_texts import NOTICES
 from ballotspark.llm.shingles import windows, word_hashes
 
-#: Common licence notices, by SPDX identifier.
-NOTICES: dict[str, tuple[str, ...]] = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
-        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
-    ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    "GPL-2.0-or-later": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."),
-    "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Licensed under CC BY-SA 4.0."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
-}
 GRAM_WORDS = 3
 WINNOW = 4
 BAND = 8
+#: A candidate place shows one in so many of a notice's fingerprints, at least.
+SUPPORT = 10
 
 
 def winnow(grams: np.ndarray, width: int = WINNOW) -> np.ndarray:
@@ -88,16 +63,19 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
     ``coverage`` is the share of the notice's words that the text repeats in
     order, at least ``min_coverage``; ``start`` and ``end`` are code points of the text.  Case and
     punctuation are ignored.  Where notices overlap, the one with the most
-    matched words stays (then the first in alphabetical order).  NULL and empty
+    matched words stays, less those that the text lacks (then the first in alphabetical order).  NULL and empty
     texts have no notices; rows that repeat are scanned each on its own.
     """
     templates = []
     for name, texts in sorted(notices.items()):
         templates += [(name, word_hashes(text.encode(), letters_only=True)[0]) for text in texts]
     index: dict[int, list[tuple[int, int]]] = {}
+    needed = []
     for t, (_, words) in enumerate(templates):
         grams = windows(words, min(GRAM_WORDS, len(words)))
-        for at in winnow(grams):
+        chosen = winnow(grams)
+        needed.append(max(1, len(chosen) // SUPPORT))
+        for at in chosen:
             index.setdefault(int(grams[at]), []).append((t, int(at)))
     fingerprints = np.array(sorted(index), np.uint64)
 
@@ -108,14 +86,19 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
         if not len(grams) or not len(fingerprints):
             return []
         places = np.flatnonzero(fingerprints[np.searchsorted(fingerprints, grams).clip(max=len(fingerprints) - 1)] == grams)
-        candidates = {(t, max(0, int(p) - at)) for p in places for t, at in index[int(grams[p])]}
-        found = []
-        for t, at in sorted(candidates):
+        support = Counter((t, int(p) - at) for p in places for t, at in index[int(grams[p])])
+        found, tried = [], set()
+        for t, at in sorted(support):
+            # Fingerprints of one notice lie on nearby diagonals, as far as the band reaches.
+            if sum(support.get((t, at + step), 0) for step in range(-BAND, BAND + 1)) < needed[t] or (t, max(0, at)) in tried:
+                continue
+            at = max(0, at)
+            tried.add((t, at))
             name, template = templates[t]
             base = max(0, at - BAND)
             matched, first, end = align(template, words[base : at + len(template) + BAND])
             if matched >= min_coverage * len(template):
-                found.append((-matched, name, matched / len(template), base + first, base + end))
+                found.append((len(template) - 2 * matched, name, matched / len(template), base + first, base + end))
         kept: list[tuple] = []
         for hit in sorted(set(found)):
             if all(hit[4] <= other[3] or hit[3] >= other[4] for other in kept):

@@ -256,6 +256,15 @@ def test_license_notice_with_a_changed_word(spark):
     assert text[rows[0].start : rows[0].end] == "Licensed under the apache license version 2.0"
 
 
+def test_related_licenses_keep_their_own_names(spark):
+    names = [name for name, texts in licenses.NOTICES.items() for _ in texts]
+    texts = [text for texts in licenses.NOTICES.values() for text in texts]
+    framed = [f"{' '.join(prose(i, 30))}\n# " + text.replace(". ", ".\n# ") + f"\n{' '.join(prose(i + 500, 30))}" for i, text in enumerate(texts)]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(framed)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.license) for r in sorted(rows, key=lambda r: r.doc_id)] == list(enumerate(names))
+    assert all(r.coverage == 1 for r in rows)
+
+
 def test_copies_do_not_crowd_a_language_out_of_its_sample(spark):
     copied, others = " ".join(prose(60, 40)), [" ".join(prose(61 + i, 40)) for i in range(20)]
     rows = [(copied, "a")] * 20_000 + [(text, "a") for text in others] + [("only text", "b")]
