@@ -3,7 +3,8 @@
 Addresses and numbers that fixed patterns find are the seeds.  The words next to
 seeds become lexical patterns; pattern and instance scores are then computed
 from each other over the whole corpus, and identifier-like tokens beside
-words that nearly always stand next to personal data are reported too.
+words that nearly always stand next to personal data are reported too.  Quoted values
+assigned to a name, such as access tokens, are seeds of a kind of their own.
 Everything runs on built-in functions.
 """
 
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 from ballotspark.llm.common import broadcast_if_small, read_table, stored
 
 KINDS = ("email", "ip", "card", "phone")
+#: Kinds of seeds: those that the fixed columns count, then secrets.
+SEED_KINDS = (*KINDS, "secret")
 #: Possessive forms of the patterns, which start only where a match can start, so that long runs are read once.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    # At least 16 characters in quotes after = or :, with letters and digits among them.
+    "secret": r"(?<=[=:]\x20?[\"'])(?=[A-Za-z_./+=-]*+[0-9])(?=[0-9_./+=-]*+[A-Za-z])[A-Za-z0-9_./+=-]{16,}+(?=[\"'])",
 }
 _PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 _BETWEEN = r"(?:\x20?-\x20?|[\x20.]|\)[\x20-]?|\x20\()"
@@ -46,6 +51,7 @@ def _valid(kind: str, found: Column) -> Column:
         "ip": found.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$"),
         "card": digits.between(13, 19) & F.call_function("luhn_check", _digits(found)),
         "phone": digits.between(9, 15),
+        "secret": F.lit(True),
     }[kind]
 
 
@@ -123,33 +129,34 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in whole texts, one row per row of ``docs`` (doc_id, text).
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count what the fixed patterns
-    find and ``base_sha256`` is the digest of its list; ``spans`` lists these and the learned spans as
+    find and ``base_sha256`` is the digest of its list; ``spans`` lists these, secrets and the learned spans as
     kind:start:end, by kind and start, in code points with exclusive ends.  A NULL text has none.
     """
     text = F.col("text")
-    found = {k: _with_context(text, fixed_spans(text, k)).alias(k) for k in KINDS}
+    found = {k: _with_context(text, fixed_spans(text, k)).alias(k) for k in SEED_KINDS}
     long_enough = lambda m: F.length(F.regexp_replace(m["value"], r"[\x20().]", "")) >= MIN_CANDIDATE
     others = F.coalesce(_with_context(text, F.filter(_located(text, CANDIDATE), long_enough)), F.array().cast("array<struct<start:int,end:int,before:string,after:string>>"))
     spans = stored(docs.select("doc_id", *found.values(), others.alias("others")), "personal-data")
-    seeds = F.flatten(F.array(*[_marked(k, "kind", F.lit(k)) for k in KINDS]))
+    seeds = F.flatten(F.array(*[_marked(k, "kind", F.lit(k)) for k in SEED_KINDS]))
     free = F.filter("others", lambda c: ~F.exists("seeds", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
     read = spans.select("doc_id", "others", seeds.alias("seeds")).withColumn("others", free)
     instances = read.select("doc_id", F.explode(F.concat("seeds", _marked("others", "kind", F.lit(None).cast("string")))).alias("i")).select("doc_id", "i.*")
-    rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
+    rank = F.array_position(F.array(*[F.lit(k) for k in SEED_KINDS]), F.col("kind"))
     learned = learned_spans(docs, instances).groupBy("doc_id").agg(F.collect_list(F.struct(rank.alias("rank"), "start", "end")).alias("learned"))
 
     def listed(entries: Column) -> Column:
-        name = lambda e: F.concat_ws(":", F.element_at(F.array(*[F.lit(k) for k in KINDS]), e["rank"].cast("int")), e["start"], e["end"])
+        name = lambda e: F.concat_ws(":", F.element_at(F.array(*[F.lit(k) for k in SEED_KINDS]), e["rank"].cast("int")), e["start"], e["end"])
         return F.array_join(F.transform(F.array_sort(entries), name), ",")
 
     places = lambda k, r: F.transform(k, lambda s: F.struct(F.lit(r).cast("long").alias("rank"), s["start"].alias("start"), s["end"].alias("end")))
     base = F.flatten(F.array(*[places(k, r) for r, k in enumerate(KINDS, 1)]))
+    secrets = places("secret", len(SEED_KINDS))
     more = F.coalesce("learned", F.array().cast("array<struct<rank:bigint,start:int,end:int>>"))
     return spans.join(learned, "doc_id", "left").select(
         "doc_id",
         *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(listed(base), 256).alias("base_sha256"),
-        listed(F.concat(base, more)).alias("spans"),
+        listed(F.concat(base, secrets, more)).alias("spans"),
     )
 
 

@@ -122,6 +122,36 @@ def test_personal_data_spans_and_digest(spark):
     assert found[2].spans == found[3].spans == "" and found[4].n_email == 2
 
 
+def test_assigned_secrets_and_values_beside_the_same_word(spark):
+    # Made-up access tokens; the last one is not quoted.
+    value = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'{" ".join(prose(i, 5))} token = "{value(i)}" {" ".join(prose(i + 50, 5))}') for i in range(30)]
+    rows += [(98, f"my token {value(98)} end"), (99, 'name = "an ordinary title" and id = "1234567890123456"')]
+    found = by_id(personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, text in rows[:-1]:
+        at = text.index(value(i))
+        assert found[i].spans == f"secret:{at}:{at + 40}" and found[i].base_sha256 == hashlib.sha256(b"").hexdigest()
+    assert "secret" not in found[99].spans
+
+
+def test_fixed_spans_equal_those_of_plain_patterns(spark, sf001):
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind: str, value: str) -> bool:
+        digits = [int(c) for c in value if c.isdigit()]
+        doubled = [sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(reversed(digits))]
+        return {"email": True, "ip": kind == "ip" and all(int(part) <= 255 for part in value.split(".")),
+                "card": 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    found = by_id(personal_data.personal_data(docs))
+    for doc_id, text in docs.collect():
+        spans = [f"{kind}:{m.start()}:{m.end()}" for kind, p in plain.items() for m in re.finditer(p, text or "") if valid(kind, m.group())]
+        assert found[doc_id].base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(found[doc_id].spans.split(","))
+
+
 def test_contexts_reveal_identifiers_that_no_pattern_knows(spark):
     # Made-up numbers after a cue word; the last one lacks the international prefix.
     rows = [(i, f"word {i} phonenr: +49 30 1234{i:03d} end") for i in range(30)] + [(99, "my phonenr: 0301234999 end")]
