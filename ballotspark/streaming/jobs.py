@@ -7,15 +7,12 @@ result table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ballotspark.functions import truncate_to_hour
 from ballotspark.operators import ballots, changes, monitoring, tally
@@ -213,46 +210,41 @@ def stream_dedupe_votes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Repeat voters --------------------------------------------------------------------
 
-_MICROS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
-def _reveal_repeats(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hold a voter's ballots back until they carry a second vote_id; from then on pass each one on."""
-    revealed, vote_id, held = state.get if state.exists else (False, None, [])
-    held = list(held)
-    for batch in batches:
-        if not revealed:
-            held += batch["ballot"].tolist()
-            ids = set(batch["vote_id"]) | ({vote_id} - {None})
-            revealed, vote_id = len(ids) > 1, min(ids)
-            if revealed:
-                yield pd.DataFrame({"ballot": held})
-                held = []
-        else:
-            yield batch[["ballot"]]
-    state.update((revealed, vote_id, held))
-
-
 def start_stream_repeat_voters(votes_stream: DataFrame, sink_path: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
     """Append every ballot of a voter from the micro-batch on that brings the voter's second vote_id.
 
-    Exact repeats of a row are dropped first.  Per voter, the state holds the ballots under the first vote_id, and
-    after the second one only a mark, so a very frequent voter needs no more room than others.  Both states last
-    for the life of the query, as a second ballot may come at any time; use the RocksDB state store provider.
+    Batch b keeps its ballots, exact repeats dropped, in ``ballots/batch=b`` under the checkpoint folder and appends the
+    held ones to ``batch=b`` of the sink; a repeated batch replaces both.  A second ballot may come at any time, so
+    earlier ballots are kept for the life of the query: on disk, and looked up for the batch's own voters by one join.
     """
+    spark = votes_stream.sparkSession
     cast = votes_stream.where(F.col("user_id").isNotNull() & F.col("vote_id").isNotNull()).select(*schemas.VOTE_COLUMNS)
-    ballots_once = cast.dropDuplicates().select("user_id", "vote_id", F.to_json(F.struct(*schemas.VOTE_COLUMNS), _MICROS).alias("ballot"))
-    revealed = ballots_once.groupBy("user_id").applyInPandasWithState(
-        _reveal_repeats, "ballot string", "revealed boolean, vote_id string, held array<string>", "append", GroupStateTimeout.NoTimeout)
-    rows = revealed.select(F.from_json("ballot", schemas.VOTES, _MICROS).alias("b")).select("b.*")
-    return _writer(rows, checkpoint, available_now).outputMode("append").format("parquet").option("path", sink_path).start()
+    kept = T.StructType([*schemas.VOTES.fields, T.StructField("batch", T.LongType())])
+
+    def reveal(batch: DataFrame, batch_id: int) -> None:
+        earlier = None
+        if batch_id > 0:
+            earlier = spark.read.schema(kept).parquet(f"{checkpoint}/ballots").where(F.col("batch") < batch_id).drop("batch")
+            batch = batch.subtract(earlier)
+        batch.distinct().write.mode("overwrite").parquet(f"{checkpoint}/ballots/batch={batch_id}")
+        fresh = spark.read.schema(schemas.VOTES).parquet(f"{checkpoint}/ballots/batch={batch_id}")
+        known = fresh.withColumn("fresh", F.lit(True))
+        if earlier is not None:
+            known = known.unionByName(earlier.join(fresh.select("user_id").distinct(), "user_id", "left_semi").withColumn("fresh", F.lit(False)))
+        before = F.when(~F.col("fresh"), F.col("vote_id"))
+        voters = known.groupBy("user_id").agg(F.min("vote_id").alias("least"), F.max("vote_id").alias("most"), F.coalesce(F.min(before) < F.max(before), F.lit(False)).alias("revealed"))
+        repeat = voters.where("least < most").select("user_id", "revealed")
+        held = known.join(repeat, "user_id").where("fresh or not revealed").select(*schemas.VOTE_COLUMNS)
+        held.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+
+    return _writer(cast, checkpoint, available_now).foreachBatch(reveal).start()
 
 
 def stream_repeat_voters(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_repeat_voters", unique=True)
     run_available(start_stream_repeat_voters(table_stream(spark, source_dir, "votes"), f"{root}/held", f"{root}/checkpoint"))
-    return spark.read.schema(schemas.VOTES).parquet(f"{root}/held")
+    return spark.read.schema(schemas.VOTES).parquet(f"{root}/held").select(*schemas.VOTE_COLUMNS)
 
 
 # Area dashboard --------------------------------------------------------------------

@@ -225,6 +225,17 @@ def test_second_ballot_is_revealed_in_its_own_batch(spark, tmp_path):
     assert seen[2] == [("a", "v1", 1), ("a", "v1", 2), ("a", "v5", 1), ("a", "v6", 1), ("b", "v2", 1), ("b", "v7", 1), *repeats]
 
 
+def test_voters_of_one_ballot_need_no_keyed_state(spark, tmp_path):
+    votes = spark.range(20_000).select(
+        F.concat(F.lit("v"), "id").alias("vote_id"), F.concat(F.lit("u"), F.greatest("id", F.lit(3))).alias("user_id"), *[F.lit(None).cast(t).alias(c) for c, t in
+        {"candidate_id": "long", "area_id": "long", "vote_time": "timestamp_ntz", "is_valid": "boolean"}.items()])
+    votes.write.parquet(str(tmp_path / "votes.parquet"))
+    query = jobs.start_stream_repeat_voters(table_stream(spark, str(tmp_path), "votes"), str(tmp_path / "held"), str(tmp_path / "ckpt"))
+    run_available(query)
+    assert sorted(r.vote_id for r in spark.read.parquet(str(tmp_path / "held")).collect()) == ["v0", "v1", "v2", "v3"]
+    assert not query.lastProgress["stateOperators"]
+
+
 def test_rate_alerts_do_not_depend_on_the_order_of_arrival(spark, tmp_path, sf0001):
     start = dt.datetime(2026, 10, 24)
     votes = read_source(spark, sf0001, "votes")
