@@ -176,3 +176,9 @@ def test_new_ballots_score_like_equal_fitted_rows(spark, sf001):
         F.col("n.anomaly_score").alias("a"), F.col("f.anomaly_score").alias("b"))
     rows = pairs.collect()
     assert rows and all(r.a == r.b for r in rows)
+
+
+def test_filter_on_the_score_does_not_score_twice(spark, clustered, capsys):
+    model = fit(clustered, num_trees=5)
+    model.transform(clustered).where("anomaly").select("a", "anomaly_score").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
