@@ -279,6 +279,25 @@ def test_every_repeated_run_of_words_is_found(spark):
     assert len(covered) > 1_000 and len(covered - found) <= 0.02 * len(covered)
 
 
+def test_partners_whose_runs_lie_in_other_passages(spark):
+    texts = []
+    for group in range(12):
+        draw, pool = random.Random(group), [prose(10_000 + 10 * group + i, 120) for i in range(6)]
+        for i in range(60):
+            words = []
+            for _ in range(3):
+                source, at = draw.choice(pool), draw.randrange(60)
+                words += [f"{group}-{i}-{len(words)}-{k}" for k in range(draw.randint(5, 40))] + [f"{group}{w}" for w in source[at : at + draw.randint(30, 60)]]
+            texts.append(words)
+    holders = {}
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            holders.setdefault(tuple(words[at : at + 50]), set()).add((i, at))
+    covered = {(i, at + k) for places in holders.values() if len({i for i, _ in places}) > 1 for i, at in places for k in range(50)}
+    rows = shared_passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert covered and not covered - {(r.doc_id, at) for r in rows for at in range(r.start, r.end)}
+
+
 def test_license_notice_with_a_changed_word(spark):
     text = "é x\nLicensed under the apache license version 2.0\nThis works is licensed under the GNU General Public License, version 3."
     rows = licenses.scan_licenses(spark.createDataFrame([(1, text), (2, None), (3, "no terms")], "doc_id long, text string")).collect()
