@@ -22,6 +22,7 @@ from ballotspark.llm import (
     shared_passages,
     vector_duplicates,
 )
+from ballotspark.llm.common import noting_scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, `count` long, component string, `n` int"
 
@@ -237,6 +238,16 @@ def test_every_passage_of_a_chain_is_found(spark):
     assert found == {(0, 0, 60), (0, 90, 150), (0, 156, 216), (1, 0, 60), (1, 90, 150), (1, 150, 210)}
 
 
+def test_texts_that_share_nothing_leave_little_on_disk(spark):
+    texts = [" ".join(prose(20_000 + i, 2_000)) for i in range(60)]
+    tables = []
+    with noting_scratch(tables):
+        found = shared_passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count()
+    paths = [path.removeprefix("file:") for path in tables]
+    held = sum(os.path.getsize(os.path.join(folder, name)) for path in paths for folder, _, names in os.walk(path) for name in names)
+    assert found == 0 and held > 0 and held < 0.1 * sum(map(len, texts))
+
+
 def test_partners_are_found_behind_holders_of_half_a_passage(spark):
     texts = []
     for pair in range(30):
