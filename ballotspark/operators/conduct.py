Voters with several accounts: accounts are dealt by address once (multi_account_voters)

Symptom: multi_account_voters shuffled over four times what it read; on 0.08 GB it wrote 356 MB and read 408 MB of shuffle data.
Evidence: users was scanned twice and shuffled by pair and by address, and all ballots were shuffled twice before most of them met no shared address.
Fix: One window by address keeps the accounts that share theirs; only those are joined to the ballots, and one aggregate gives all columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 407 s, shuffle 3.59 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.64 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 252 -> 204 MB; at 6 GB of input CPU 1919 -> 1096 s, shuffle 22.04 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 3.85 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 559 -> 348 s, shuffle 3.59 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.64 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 252 -> 204 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotspark.functions import epoch_micros
@@ -61,21 +61,26 @@ def multi_account_voters(users: DataFrame, votes: DataFrame) -> DataFrame:
     """People who voted through two or more accounts with one email address.
 
     Addresses are compared without case and surrounding white space.  ``user_ids`` lists the accounts that voted;
-    ``ballots`` counts their distinct vote_ids, ``valid_ballots`` those with at least one valid row.
+    ``ballots`` counts their distinct vote_ids, ``valid_ballots`` those with at least one valid row.  Accounts are dealt
+    and sorted by address once, and only those that share theirs meet the ballots.
     """
-    accounts = (
+    by_id = Window.partitionBy("email_key").orderBy("user_id")
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = (
         users.select(email_key("email").alias("email_key"), "user_id")
-        .where((F.col("email_key") != "") & F.col("user_id").isNotNull()).dropDuplicates()
+        .where((F.col("email_key") != "") & F.col("user_id").isNotNull())
+        .select("email_key", "user_id", F.lag("user_id").over(by_id).alias("previous"),
+                F.first("user_id").over(whole).alias("first"), F.last("user_id").over(whole).alias("last"))
+        .where((F.col("first") != F.col("last")) & ~F.col("user_id").eqNullSafe(F.col("previous")))
+        .select("email_key", "user_id")
     )
-    shared = accounts.groupBy("email_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    cast = votes.where(F.col("vote_id").isNotNull()).groupBy("user_id", "vote_id").agg(F.max(F.coalesce("is_valid", F.lit(False))).alias("valid"))
-    found = cast.join(accounts.join(shared, "email_key", "left_semi"), "user_id")
-    voted = found.groupBy("email_key", "user_id").agg(F.lit(1).alias("one")).groupBy("email_key").agg(F.array_sort(F.collect_list("user_id")).alias("user_ids"))
-    ballots = (
-        found.groupBy("email_key", "vote_id").agg(F.max("valid").alias("valid"))
-        .groupBy("email_key").agg(F.count(F.lit(1)).alias("ballots"), F.count_if("valid").alias("valid_ballots"))
+    return (
+        votes.where(F.col("vote_id").isNotNull()).join(shared, "user_id")
+        .groupBy("email_key")
+        .agg(F.array_sort(F.expr("collect_list(DISTINCT user_id)")).alias("user_ids"), F.count_distinct("vote_id").alias("ballots"),
+             F.count_distinct(F.when(F.col("is_valid"), F.col("vote_id"))).alias("valid_ballots"))
+        .where(F.size("user_ids") > 1)
     )
-    return voted.where(F.size("user_ids") > 1).join(ballots, "email_key").select("email_key", "user_ids", "ballots", "valid_ballots")
 
 
 MULTI_ACCOUNT_VOTERS_SQL = r"""

@@ -2,10 +2,11 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from ballotspark.plans import audits, outliers, results
+from ballotspark.plans import audits, outliers, results, reviews
 
 
 def plan_of(df) -> str:
@@ -48,3 +49,8 @@ def test_forest_scoring_is_arrow_batched(spark, sf0001):
     plan = plan_of(outliers.iforest_scores(spark, sf0001))
     assert "ArrowEvalPython" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_accounts_and_ballots_are_read_once_to_find_multi_account_voters(spark, sf0001):
+    plan = plan_of(reviews.multi_account_voters(spark, sf0001))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 2

@@ -107,3 +107,14 @@ def test_lead_stays_while_the_highest_total_is_shared(spark):
     for ranges in (1, 5):
         found = sorted((r.lead_time.minute, r.candidate_id, r.total_votes, r.previous_id) for r in races.lead_changes(votes, candidates, ranges).collect())
         assert found == [(0, 1, 1, None), (3, 2, 3, 1), (7, 1, 6, 2)]
+
+
+def test_multi_account_voters_with_missing_and_repeated_values(spark):
+    # Made-up accounts: u1 and u2 share an address, u3 has it too but never voted, u4 has two addresses.
+    users = [("u1", " Ann@x.org"), ("u1", " Ann@x.org"), ("u2", "ann@X.org "), ("u3", "ann@x.org"), ("u4", "bob@x.org"), ("u4", "eve@x.org"), ("u5", "eve@x.org"),
+             ("u6", None), ("u7", None), ("u8", " "), ("u9", ""), (None, "bob@x.org"), ("u10", "once@x.org"), ("u10", "once@x.org")]
+    votes = [("v1", "u1", True), ("v1", "u1", True), ("v1", "u2", False), ("v2", "u2", None), ("v3", "u2", False), ("v3", "u2", True), (None, "u3", True),
+             ("v4", "u4", None), ("v5", "u5", False), ("v6", "u6", True), ("v7", "u7", True), ("v8", "u8", True), ("v9", "u9", True), ("v10", None, True), ("v11", "u10", True)]
+    found = conduct.multi_account_voters(spark.createDataFrame(users, "user_id string, email string"), spark.createDataFrame(votes, "vote_id string, user_id string, is_valid boolean"))
+    assert sorted(map(tuple, found.collect())) == [("ann@x.org", ["u1", "u2"], 3, 2), ("eve@x.org", ["u4", "u5"], 2, 0)]
+    assert conduct.multi_account_voters(spark.createDataFrame([], "user_id string, email string"), spark.createDataFrame(votes, "vote_id string, user_id string, is_valid boolean")).count() == 0
