Shared email addresses: accounts are shuffled once (duplicate_accounts)

Symptom: duplicate_accounts wrote and read 105 MB of shuffle data for 0.04 GB of input.
Evidence: Accounts were shuffled in full by address and id to drop copies, and then again by address to list them.
Fix: One aggregate by address gathers the distinct ids, so copies are dropped before and after a single shuffle.
Effect: at 1 GB of input CPU 322 -> 300 s, shuffle 1.05 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 134 -> 0 MB; at 6 GB of input CPU 1193 -> 955 s, shuffle 6.30 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 268 -> 0 MB; with hot keys, at 1 GB of input CPU 366 -> 266 s, shuffle 1.05 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 134 -> 0 MB.

@@ -188,17 +188,15 @@ def email_key(c) -> F.Column:
 def duplicate_accounts(users: DataFrame) -> DataFrame:
     """Accounts sharing one email once case and surrounding spaces are ignored.
 
-    The id list is built after reducing to distinct (key, user_id) pairs, so it
-    holds each account once; it is part of the answer, not working state.
+    Each address gathers its distinct ids in one aggregate, so accounts are
+    shuffled once.  The id list is part of the answer, not working state.
     """
-    pairs = (
+    return (
         users.select(email_key("email").alias("email_key"), "user_id")
         .where(F.col("email_key").isNotNull() & (F.col("email_key") != "") & F.col("user_id").isNotNull())
-        .dropDuplicates()
-    )
-    return (
-        pairs.groupBy("email_key")
-        .agg(F.count(F.lit(1)).alias("accounts"), F.array_sort(F.collect_list("user_id")).alias("user_ids"))
+        .groupBy("email_key")
+        .agg(F.array_sort(F.collect_set("user_id")).alias("user_ids"))
+        .select("email_key", F.size("user_ids").cast("long").alias("accounts"), "user_ids")
         .where(F.col("accounts") > 1)
     )
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from ballotspark.operators import integrity
 from ballotspark.plans import audits, outliers, results, reviews
 
 
@@ -54,3 +55,15 @@ def test_forest_scoring_is_arrow_batched(spark, sf0001):
 def test_accounts_and_ballots_are_read_once_to_find_multi_account_voters(spark, sf0001):
     plan = plan_of(reviews.multi_account_voters(spark, sf0001))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 2
+
+
+def test_accounts_are_shuffled_once_to_find_shared_addresses(spark, sf0001):
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(audits.duplicate_accounts(spark, sf0001)), re.M)) == 1
+
+
+def test_duplicate_accounts_with_missing_and_repeated_values(spark):
+    # Made-up accounts with copies, missing values and addresses that differ in case and spaces.
+    users = [("u2", " Ann@x.org"), ("u2", " Ann@x.org"), ("u1", "ann@X.org "), ("u3", "bob@x.org"), ("u3", "bob@x.org"), (None, "bob@x.org"), ("u4", None), ("u5", None), ("u6", " "), ("u7", "")]
+    found = integrity.duplicate_accounts(spark.createDataFrame(users, "user_id string, email string"))
+    assert [tuple(r) for r in found.collect()] == [("ann@x.org", 2, ["u1", "u2"])]
+    assert integrity.duplicate_accounts(spark.createDataFrame([], "user_id string, email string")).count() == 0
